@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 # 10^20 exceeds the widest shifted event_id (2^64 - 1 < 1.9e19), and the
 # largest timestamp in microseconds (about 2.5e17, year 9999) times 10^20
 # still fits in 38 digits.
-_SHIFT = F.expr("CAST(100000000000000000000 AS DECIMAL(38,0))")
+_SHIFT = "CAST(100000000000000000000 AS DECIMAL(38,0))"
 # Moves any signed 64-bit event_id into 0 .. 2^64 - 1, preserving order.
-_OFFSET = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
+_OFFSET = "CAST(9223372036854775808 AS DECIMAL(38,0))"
 
 
 def time_then_id_key(ts: str = "rated_at", event_id: str = "event_id") -> Column:
     """A DECIMAL(38,0) that orders rows by ``ts`` and then by ``event_id``."""
     micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
-    return micros * _SHIFT + (F.col(event_id).cast("decimal(38,0)") + _OFFSET)
+    return micros * F.expr(_SHIFT) + (F.col(event_id).cast("decimal(38,0)") + F.expr(_OFFSET))

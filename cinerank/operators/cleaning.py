@@ -40,21 +40,20 @@ def catalogue_ids(movies: DataFrame) -> DataFrame:
 
 
 def dedup_rating_events(events: DataFrame) -> DataFrame:
-    """One row per event_id, keeping the content as delivered.
+    """One row per event_id: the content of its first delivery, that delivery's
+    time, and the number of deliveries.
 
-    Deliveries of one event agree on their content, so grouping by the event
-    and its content columns yields one group per event; the hash aggregate
-    combines copies map-side before the shuffle.
+    Deliveries normally repeat the event verbatim, but a damaged copy may
+    differ (a field lost in transit); the earliest delivery is the one kept.
+    Deliveries with the same event_id and received_at are copies.
     """
-    content = ["event_id", "user_id", "movie_id", "rating", "action", "rated_at", "source"]
-    return (
-        events.groupBy(*content)
-        .agg(
-            F.min("received_at").alias("received_at"),
-            F.count(F.lit(1)).alias("deliveries"),
-        )
-        .select(*EVENT_COLUMNS, "deliveries")
-    )
+    first = F.col("received_at")
+    return events.groupBy("event_id").agg(
+        *[F.min_by(c, first).alias(c) for c in ("user_id", "movie_id", "rating", "action", "rated_at")],
+        F.min("received_at").alias("received_at"),
+        F.min_by("source", first).alias("source"),
+        F.count(F.lit(1)).alias("deliveries"),
+    ).select(*EVENT_COLUMNS, "deliveries")
 
 
 def flag_known_movies(events: DataFrame, movies: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ FROM classified_events WHERE reason IS NOT NULL""",
 )
 
 DEDUP_RATING_EVENTS_SQL = """
-SELECT event_id, user_id, movie_id, rating, action, rated_at, min(received_at) AS received_at, source,
-       count(*) AS deliveries
-FROM rating_events
-GROUP BY event_id, user_id, movie_id, rating, action, rated_at, source"""
+SELECT event_id, user_id, movie_id, rating, action, rated_at, received_at, source, deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn,
+         count(*) OVER (PARTITION BY event_id) AS deliveries
+  FROM rating_events
+) WHERE rn = 1"""
 
 INGEST_QUALITY_REPORT_SQL = cte_sql(
     ["classified_events"],
@@ -38,7 +39,9 @@ GROUP BY coalesce(source, 'unknown')""",
 
 LATE_EVENT_SUMMARY_SQL = f"""
 WITH first_delivery AS (
-  SELECT event_id, rated_at, min(received_at) AS received_at FROM rating_events GROUP BY event_id, rated_at
+  SELECT event_id, rated_at, received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM rating_events
+  ) WHERE rn = 1
 ), late AS (
   SELECT {_DATE.format(c="rated_at")} AS rated_date,
          CAST(floor((epoch_us(received_at) - epoch_us(rated_at)) / 1000000.0) AS BIGINT) AS lateness

@@ -15,9 +15,10 @@ SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(rated_at) / 86400000000.0) AS IN
        coalesce(source, 'unknown') AS source,
        count(*) FILTER (WHERE act = 'rate') AS rates,
        count(*) FILTER (WHERE act = 'remove') AS removes
-FROM (SELECT DISTINCT event_id, rated_at, source,
-             lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS act
+FROM (SELECT event_id, rated_at, source, lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS act,
+             row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn
       FROM classified_events WHERE reason IS NULL)
+WHERE rn = 1
 GROUP BY 1, 2""",
 )
 

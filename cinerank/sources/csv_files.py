@@ -99,7 +99,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
     def field(pos: str) -> Column:
-        return F.try_element_at(F.col("_f"), F.col(pos))
+        # array_position gives 0 for a missing header name
+        return F.when(F.col(pos) > 0, F.try_element_at(F.col("_f"), F.col(pos)))
 
     def integer(pos: str) -> Column:
         value = field(pos)
