@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.joins import broadcast_if_small
 from cinerank.functions.ordering import time_then_id_key
-from cinerank.functions.validation import normalized_action, rejection_reason, row_checks_pass
+from cinerank.functions.validation import (
+    ACT,
+    rejection_reason,
+    row_checks_pass,
+    stars_or_removal,
+    with_normalized_action,
+)
 
 EVENT_COLUMNS = [
     "event_id",
@@ -59,7 +65,7 @@ def dedup_rating_events(events: DataFrame) -> DataFrame:
 def flag_known_movies(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``movie_known``: true when the row's movie_id is in the catalogue."""
     known = catalogue_ids(movies).withColumn("movie_known", F.lit(True))
-    known = broadcast_if_small(known)
+    known = broadcast_if_small(known, bound_rows=movies)
     return events.join(known, on="movie_id", how="left").select(
         *EVENT_COLUMNS, F.coalesce(F.col("movie_known"), F.lit(False)).alias("movie_known")
     )
@@ -67,7 +73,7 @@ def flag_known_movies(events: DataFrame, movies: DataFrame) -> DataFrame:
 
 def classify_rating_events(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Every delivered row with ``reason``: the first broken rule, null when valid."""
-    flagged = flag_known_movies(events, movies)
+    flagged = with_normalized_action(flag_known_movies(events, movies))
     return flagged.select(*EVENT_COLUMNS, rejection_reason(F.col("movie_known")).alias("reason"))
 
 
@@ -83,11 +89,11 @@ def latest_valid_actions(events: DataFrame) -> DataFrame:
     Catalogue membership is checked afterwards on the much smaller per-pair
     result, since it depends only on the movie.
     """
-    stars = F.when(normalized_action() == "remove", F.lit(0)).otherwise(F.col("rating"))
     key = time_then_id_key()
     return (
-        events.where(row_checks_pass())
-        .select("user_id", "movie_id", "rated_at", "event_id", stars.alias("stars"), key.alias("k"))
+        with_normalized_action(events)
+        .where(row_checks_pass())
+        .select("user_id", "movie_id", "rated_at", "event_id", stars_or_removal().alias("stars"), key.alias("k"))
         .groupBy("user_id", "movie_id")
         .agg(
             F.max_by("stars", "k").alias("stars"),
@@ -105,7 +111,7 @@ def current_ratings(events: DataFrame, movies: DataFrame) -> DataFrame:
     Arrival order and redeliveries play no part.
     """
     latest = latest_valid_actions(events)
-    known = broadcast_if_small(catalogue_ids(movies))
+    known = broadcast_if_small(catalogue_ids(movies), bound_rows=movies)
     return (
         latest.where(F.col("stars") > 0)
         .join(known, on="movie_id", how="left_semi")

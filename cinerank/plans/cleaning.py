@@ -10,8 +10,14 @@ from cinerank.sources.tables import read_movies, read_rating_events
 
 
 def current_ratings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build R from the rating log and write it, rows ordered by (user_id, item_id) in each file."""
-    return write_table(current_ratings_of(spark, tables_dir), "current_ratings", out_dir, ["user_id", "item_id"])
+    """Build R from the rating log and write it, rows ordered by (user_id, item_id) in each file.
+
+    Without ``out_dir`` the session's written R is returned (built on first use).
+    """
+    ratings = current_ratings_of(spark, tables_dir)
+    if out_dir is None:
+        return ratings
+    return write_table(ratings, "current_ratings", out_dir, ["user_id", "item_id"])
 
 
 def quarantine_rating_events_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,42 +1,41 @@
-"""Inputs shared by the jobs: the current ratings R, its split and the target users."""
+"""Inputs shared by the jobs: the current ratings R, its split and the target users.
+
+They come from the session's :mod:`~cinerank.plans.context`, which writes
+each of them once under the shared checkpoint folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators.cleaning import current_ratings, ratings_triplets
-from cinerank.operators.recommend import user_subset
-from cinerank.operators.splits import split_ratings, test_side, train_side
-from cinerank.sources.tables import read_movies, read_rating_events, read_rec_requests
+from cinerank.plans.context import SPLIT_SEED, table_set
 from cinerank.storage import new_work_dir
 
 EVAL_FRACTION = 0.8
-SPLIT_SEED = 42
 
 
 def current_ratings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """R with all its columns, computed from the raw log (lazy)."""
-    return current_ratings(read_rating_events(spark, tables_dir), read_movies(spark, tables_dir))
+    """R with all its columns, as a written table."""
+    return table_set(spark, tables_dir).current_ratings()
 
 
 def ratings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """R as ``user_id, item_id, rating`` (lazy)."""
-    return ratings_triplets(current_ratings_of(spark, tables_dir))
+    """R as ``user_id, item_id, rating``."""
+    return table_set(spark, tables_dir).ratings()
 
 
 def split_of(spark: SparkSession, tables_dir: str, fraction: float = EVAL_FRACTION) -> DataFrame:
-    return split_ratings(ratings_of(spark, tables_dir), fraction, SPLIT_SEED)
+    return table_set(spark, tables_dir).split(fraction)
 
 
 def train_test_of(
     spark: SparkSession, tables_dir: str, fraction: float = EVAL_FRACTION
 ) -> tuple[DataFrame, DataFrame]:
-    split = split_of(spark, tables_dir, fraction)
-    return train_side(split), test_side(split)
+    return table_set(spark, tables_dir).train_test(fraction)
 
 
 def targets_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_subset(read_rec_requests(spark, tables_dir))
+    return table_set(spark, tables_dir).targets()
 
 
 def write_table(

@@ -1,8 +1,9 @@
 """Ingestion of uploaded rating files, incremental and restartable.
 
-Each run parses only files not yet committed, writes their accepted ratings
-and rejected lines under a batch folder, and then commits by appending the
-file names with the batch id to a manifest.  Readers only see committed
+Each run parses only files not yet committed, writes every parsed line once
+under its batch folder (split by status into accepted ratings and rejected
+lines), and then commits by appending the file names with the batch id to a
+manifest.  Readers only see committed
 batches, so a run that stops half-way leaves nothing visible; the next run
 reuses the uncommitted batch id and overwrites its folders.
 """
@@ -41,27 +42,29 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> int
     new_files = pending.select("file_name").distinct()
     if new_files.isEmpty():
         return None
-    parsed = csv_files.parse_rating_lines(pending)
-    csv_files.accepted_ratings(parsed).write.mode("overwrite").parquet(f"{out_dir}/ratings/batch_id={batch_id}")
-    csv_files.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+    parsed = csv_files.parse_rating_lines(pending).withColumn(
+        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    )
+    parsed.write.partitionBy("status").mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
     new_files.select("file_name", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
         f"{out_dir}/_manifest"
     )
     return batch_id
 
 
-def _committed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+def _committed(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
+    # The manifest has one row per ingested file, so it is broadcast.
     batches = _manifest(spark, out_dir).select("batch_id").distinct()
-    table = spark.read.parquet(f"{out_dir}/{name}")
-    return table.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")  # one row per run
+    lines = spark.read.parquet(f"{out_dir}/lines").where(F.col("status") == status)
+    return lines.join(F.broadcast(batches), "batch_id", "left_semi")
 
 
 def read_ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _committed(spark, out_dir, "ratings")
+    return csv_files.accepted_ratings(_committed(spark, out_dir, "accepted"))
 
 
 def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _committed(spark, out_dir, "quarantine")
+    return csv_files.rejected_lines(_committed(spark, out_dir, "rejected"))
 
 
 def ingest_rating_files_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql import types as T
 
 from cinerank.operators import evaluation, model, splits
 from cinerank.operators.model import EVALUATION_PARAMS, AlsParams
-from cinerank.plans.common import SPLIT_SEED, ratings_of, split_of, train_test_of, write_table
+from cinerank.plans.common import SPLIT_SEED, split_of, train_test_of, write_table
+from cinerank.plans.context import table_set
 from cinerank.storage import materialize, new_work_dir
 
 SPLIT_FRACTIONS = ((0.7, "70/30"), (0.8, "80/20"))
@@ -38,23 +41,26 @@ def cold_start_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialized_split(spark: SparkSession, tables_dir: str, fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Train and test sides read from one written split, so ALS fits and scoring
+    """Train and test sides of the written split, so ALS fits and scoring
     reread a table instead of recomputing R from the raw log."""
-    split = materialize(split_of(spark, tables_dir, fraction), "split")
-    return splits.train_side(split), splits.test_side(split)
+    return train_test_of(spark, tables_dir, fraction)
 
 
-def fit_evaluation_model(spark: SparkSession, tables_dir: str, params: AlsParams = EVALUATION_PARAMS):
-    train, test = materialized_split(spark, tables_dir)
-    return model.fit_als(train, params), train, test
+def fit_evaluation_model(
+    spark: SparkSession, tables_dir: str, params: AlsParams = EVALUATION_PARAMS, fraction: float = 0.8
+):
+    """The evaluation ALS model on the training side at ``fraction`` (fitted once per session), and the sides."""
+    train, test = train_test_of(spark, tables_dir, fraction)
+    return table_set(spark, tables_dir).model(params, fraction), train, test
 
 
 def fit_als_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the evaluation model on the 80% side, save it, and return its factors from the saved model."""
     fitted, _, _ = fit_evaluation_model(spark, tables_dir)
-    path = out_dir or new_work_dir(spark, "als_model")
-    fitted.write().overwrite().save(path)
-    return model.factor_table(ALSModel.load(path))
+    if out_dir is None:
+        return model.factor_table(fitted)
+    fitted.write().overwrite().save(out_dir)
+    return model.factor_table(ALSModel.load(out_dir))
 
 
 def predict_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,11 +121,10 @@ SPLIT_RESULT_SCHEMA = T.StructType(
 
 def best_worst_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best and worst split ratio for the user-plus-item-mean baseline."""
-    ratings = ratings_of(spark, tables_dir)
     parts = []
     for fraction, label in SPLIT_FRACTIONS:
-        split = splits.split_ratings(ratings, fraction, SPLIT_SEED)
-        preds = model.bias_baseline_predictions(splits.train_side(split), splits.test_side(split))
+        train, test = train_test_of(spark, tables_dir, fraction)
+        preds = model.bias_baseline_predictions(train, test)
         parts.append(evaluation.regression_metrics(preds).select(F.lit(label).alias("split_ratio"), "rmse"))
     results = parts[0]
     for p in parts[1:]:
@@ -132,19 +137,22 @@ def split_ratio_assessment_job(
 ) -> DataFrame:
     """Fit and score ALS at 70/30 and 80/20; one row per ratio, best and worst written beside it.
 
-    R is written once; each ratio's split is derived from it, fitted,
-    scored, and reduced to one row of sizes and RMSE.
+    Both ratios are fitted concurrently, each on its written split; each is
+    reduced to one row of sizes and RMSE.
     """
-    ratings = materialize(ratings_of(spark, tables_dir), "ratings")
-    rows = []
-    for fraction, label in SPLIT_FRACTIONS:
-        split = materialize(splits.split_ratings(ratings, fraction, SPLIT_SEED), "split")
-        train, test = splits.train_side(split), splits.test_side(split)
-        n_train = model.check_training_input(train)
-        fitted = model.fit_als(train, params, num_rows=n_train)
-        m = evaluation.regression_metrics(model.predict_ratings(fitted, test)).first()
-        n_test = test.count()
-        rows.append((label, n_train, n_test, int(m["n"]), m["rmse"]))
+
+    def assess(fraction_label):
+        fraction, label = fraction_label
+        fitted, train, test = fit_evaluation_model(spark, tables_dir, params, fraction)
+        sizes = train.agg(F.count(F.lit(1)).alias("train_count")).select(
+            "train_count", test.select(F.count(F.lit(1))).scalar().alias("test_count")
+        )
+        m = evaluation.regression_metrics(model.predict_ratings(fitted, test))
+        row = sizes.select("*", m.select(F.struct("n", "rmse")).scalar().alias("m")).first()
+        return (label, row["train_count"], row["test_count"], int(row["m"]["n"]), row["m"]["rmse"])
+
+    with ThreadPoolExecutor(max_workers=len(SPLIT_FRACTIONS)) as pool:
+        rows = list(pool.map(assess, SPLIT_FRACTIONS))
     results = spark.createDataFrame(rows, SPLIT_RESULT_SCHEMA)
     base = out_dir or new_work_dir(spark, "split_ratio_assessment")
     write_table(
@@ -160,7 +168,7 @@ def error_metrics_report_job(
 ) -> DataFrame:
     """ALS on the 80/20 split: six metrics, with the confusion matrix and coverage written beside them."""
     fitted, train, test = fit_evaluation_model(spark, tables_dir)
-    preds = materialize(model.predict_ratings(fitted, test), "predictions")
+    preds = materialize(model.predict_ratings(fitted, test), "predictions")  # read by three reports
     base = out_dir or new_work_dir(spark, "error_metrics_report")
     write_table(evaluation.confusion_matrix(preds, threshold), "confusion_matrix", f"{base}/confusion_matrix")
     write_table(model.cold_start_coverage(train, test), "coverage", f"{base}/coverage")
@@ -201,21 +209,24 @@ def training_loss(fitted: ALSModel, train: DataFrame, reg_param: float) -> DataF
 
 
 def als_convergence_trace_job(
-    spark: SparkSession, tables_dir: str, params: AlsParams = EVALUATION_PARAMS
+    spark: SparkSession, tables_dir: str, params: AlsParams = EVALUATION_PARAMS, parallelism: int = 4
 ) -> DataFrame:
     """Objective, training RMSE and test RMSE after each ALS iteration.
 
     With a fixed seed and block layout, a fit stopped after ``t`` iterations
     is exactly the state of a longer fit after ``t`` iterations, so one fit
-    per iteration count traces the optimisation.
+    per iteration count traces the optimisation; the fits run concurrently.
     """
     train, test = materialized_split(spark, tables_dir)
     n_train = model.check_training_input(train)
-    rows = []
-    for t in range(1, params.max_iter + 1):
+
+    def trace(t: int):
         p = AlsParams(params.rank, t, params.reg_param, params.seed, params.num_blocks, params.checkpoint_interval)
         fitted = model.fit_als(train, p, num_rows=n_train)
         loss = training_loss(fitted, train, params.reg_param).first()
         m = evaluation.regression_metrics(model.predict_ratings(fitted, test)).first()
-        rows.append((t, loss["train_loss"], loss["train_rmse"], m["rmse"], int(m["n"])))
+        return (t, loss["train_loss"], loss["train_rmse"], m["rmse"], int(m["n"]))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(trace, range(1, params.max_iter + 1)))
     return spark.createDataFrame(rows, TRACE_SCHEMA)

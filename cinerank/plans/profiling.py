@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import approx, profiling, reports
 from cinerank.plans.common import current_ratings_of, ratings_of, write_table
 from cinerank.sources.tables import read_movies
-from cinerank.storage import materialize, new_work_dir
+from cinerank.storage import new_work_dir
 
 
 def preview_ratings_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -73,11 +73,10 @@ def activity_histogram_job(spark: SparkSession, tables_dir: str, bins: int = 20)
 def dataset_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The long profile of R, plus the top items, top users and histogram tables.
 
-    R is computed once and written, then every profile reads the written
-    table; the four outputs land under one job folder.
+    Every profile reads the written R; the four outputs land under one job folder.
     """
     base = out_dir or new_work_dir(spark, "dataset_profile")
-    ratings = materialize(ratings_of(spark, tables_dir), "profile_ratings")
+    ratings = ratings_of(spark, tables_dir)
     write_table(profiling.top_rated_items(ratings), "top_rated_items", f"{base}/top_rated_items")
     write_table(profiling.top_active_users(ratings), "top_active_users", f"{base}/top_active_users")
     write_table(profiling.activity_histogram(ratings), "activity_histogram", f"{base}/activity_histogram")

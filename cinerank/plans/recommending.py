@@ -5,12 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import model, recommend
+from cinerank.operators import recommend
 from cinerank.operators.model import RECOMMENDING_PARAMS
 from cinerank.plans.common import ratings_of, targets_of, train_test_of, write_table
-from cinerank.plans.modeling import materialized_split
+from cinerank.plans.context import table_set
 from cinerank.sources.tables import read_rec_requests
-from cinerank.storage import materialize
 
 LIST_LENGTH = 10
 
@@ -80,9 +79,8 @@ def novelty_comparison_job(spark: SparkSession, tables_dir: str, k: int = LIST_L
 
 
 def recommending_model(spark: SparkSession, tables_dir: str):
-    """ALS with the recommending settings, fitted on the 80% training side."""
-    train, _ = materialized_split(spark, tables_dir)
-    return model.fit_als(train, RECOMMENDING_PARAMS)
+    """ALS with the recommending settings, fitted on the 80% training side (once per session)."""
+    return table_set(spark, tables_dir).model(RECOMMENDING_PARAMS, 0.8)
 
 
 def personalized_recommendations_job(
@@ -111,6 +109,5 @@ def serve_rec_requests_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def recommendation_comparison_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Requested users' ALS lists against the popularity list: history overlap and score gap."""
-    ratings = materialize(ratings_of(spark, tables_dir), "ratings")
     flat = personalized_recommendations_job(spark, tables_dir, k)
-    return recommend.recommendation_comparison(flat, ratings, targets_of(spark, tables_dir), k)
+    return recommend.recommendation_comparison(flat, ratings_of(spark, tables_dir), targets_of(spark, tables_dir), k)
