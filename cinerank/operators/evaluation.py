@@ -155,3 +155,42 @@ def best_worst_split(split_results: DataFrame, labels: Sequence[str]) -> DataFra
         F.col("w.rmse").alias("worst_rmse"),
         (F.col("w.rmse") - F.col("b.rmse")).alias("rmse_gap"),
     )
+
+
+def compare_splits(ratings: DataFrame, fractions, params=None, seed: int = 42, parallelism: int = 2) -> DataFrame:
+    """Split, fit ALS, score and report sizes and RMSE for each training fraction.
+
+    ``fractions`` is a sequence of ``(train_fraction, label)``.  One row per
+    fraction: split_ratio, train_count, test_count, scored_count, rmse.  The
+    hash split nests: a smaller fraction's training rows lie inside a larger one's.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import types as T
+
+    from cinerank.operators import model, splits
+
+    params = params or model.EVALUATION_PARAMS
+    spark = ratings.sparkSession
+
+    def one(fraction_label):
+        fraction, label = fraction_label
+        split = splits.split_ratings(ratings, fraction, seed)
+        train, test = splits.train_side(split), splits.test_side(split)
+        n_train = model.check_training_input(train)
+        fitted = model.fit_als(train, params, num_rows=n_train)
+        m = regression_metrics(model.predict_ratings(fitted, test)).first()
+        return (label, n_train, test.count(), int(m["n"]), m["rmse"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(one, list(fractions)))
+    schema = T.StructType(
+        [
+            T.StructField("split_ratio", T.StringType()),
+            T.StructField("train_count", T.LongType()),
+            T.StructField("test_count", T.LongType()),
+            T.StructField("scored_count", T.LongType()),
+            T.StructField("rmse", T.DoubleType()),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)

@@ -14,9 +14,12 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.validation import MAX_ID, MIN_ID
 from cinerank.storage import use_checkpoint_dir
 
+# ALS indexes users and items with 32-bit signed ints.
+INT32_MIN = -2147483648
+INT32_MAX = 2147483647
+
 # Rows per ALS block when the block count is derived from the input size.
 ROWS_PER_BLOCK = 2_000_000
 MAX_BLOCKS = 1024
@@ -55,7 +58,7 @@ def check_training_input(train: DataFrame) -> int:
     r = F.col("rating")
 
     def bad_id(c: str):
-        return F.col(c).isNull() | ~F.col(c).between(MIN_ID, MAX_ID)
+        return F.col(c).isNull() | ~F.col(c).between(INT32_MIN, INT32_MAX)
 
     row = train.agg(
         F.count(F.lit(1)).alias("n"),
@@ -67,14 +70,14 @@ def check_training_input(train: DataFrame) -> int:
         raise InvalidTrainingData("cannot fit ALS on empty training data")
     problems = []
     if row["bad_user"]:
-        problems.append(f"{row['bad_user']} rows with a null or out-of-range user_id")
+        problems.append(f"{row['bad_user']} rows with a null user_id or one beyond 32 bits")
     if row["bad_item"]:
-        problems.append(f"{row['bad_item']} rows with a null or out-of-range item_id")
+        problems.append(f"{row['bad_item']} rows with a null item_id or one beyond 32 bits")
     if row["bad_rating"]:
         problems.append(f"{row['bad_rating']} rows with a null or NaN rating")
     if problems:
         raise InvalidTrainingData(
-            f"ALS needs ids in {MIN_ID}..{MAX_ID} and non-null ratings: " + "; ".join(problems)
+            "ALS needs 32-bit ids and non-null ratings: " + "; ".join(problems)
         )
     return int(row["n"])
 

@@ -18,6 +18,11 @@ from cinerank.functions.joins import broadcast_if_small
 USER_BROADCAST_ROWS = 5_000_000
 
 
+def users_from_ids(spark, user_ids) -> DataFrame:
+    """A target-user relation from a list of ids chosen by hand (one frame for all of them)."""
+    return spark.createDataFrame([(int(u),) for u in dict.fromkeys(user_ids)], "user_id bigint")
+
+
 def user_subset(requests: DataFrame) -> DataFrame:
     """Distinct non-null target users of the recommendation requests."""
     return requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()

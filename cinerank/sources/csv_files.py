@@ -27,6 +27,17 @@ _BYTE_ORDER_MARK = "\ufeff"
 HEADER_BROADCAST_ROWS = 5_000_000
 
 
+def select_ratings(
+    df: DataFrame, user_col: str = "userId", item_col: str = "movieId", rating_col: str = "rating"
+) -> DataFrame:
+    """Project any ratings-shaped frame to ``user_id bigint, item_id bigint, rating double`` by column name."""
+    return df.select(
+        F.col(user_col).cast("bigint").alias("user_id"),
+        F.col(item_col).cast("bigint").alias("item_id"),
+        F.col(rating_col).cast("double").alias("rating"),
+    )
+
+
 def read_ratings_csv(
     spark: SparkSession,
     path: str,
@@ -40,11 +51,7 @@ def read_ratings_csv(
     with different column orders load the same way and no inference pass runs.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(
-        F.col(user_col).cast("bigint").alias("user_id"),
-        F.col(item_col).cast("bigint").alias("item_id"),
-        F.col(rating_col).cast("double").alias("rating"),
-    )
+    return select_ratings(raw, user_col, item_col, rating_col)
 
 
 def strip_line_end(line: Column) -> Column:
