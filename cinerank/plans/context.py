@@ -50,10 +50,13 @@ class TableSet:
                 self._values[key] = build()
             return self._values[key]
 
-    def _written(self, name: str, build) -> DataFrame:
+    def _written(self, name: str, build, partition_by: str | None = None) -> DataFrame:
         def write_and_read() -> DataFrame:
             path = new_work_dir(self.spark, name)
-            build().write.parquet(path)
+            writer = build().write
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(path)
             return self.spark.read.parquet(path)
 
         return self._once(("table", name), write_and_read)
@@ -72,8 +75,9 @@ class TableSet:
         return self.current_ratings().select("user_id", "item_id", "rating")
 
     def split(self, fraction: float) -> DataFrame:
+        # Partitioned by side, so reading the training or test side prunes the other's files.
         return self._written(
-            f"split_{fraction}", lambda: split_ratings(self.ratings(), fraction, SPLIT_SEED)
+            f"split_{fraction}", lambda: split_ratings(self.ratings(), fraction, SPLIT_SEED), partition_by="split"
         )
 
     def train_test(self, fraction: float) -> tuple[DataFrame, DataFrame]:
