@@ -21,8 +21,8 @@ INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
 # Rows per ALS block when the block count is derived from the input size.
-ROWS_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 1024
+ROWS_PER_BLOCK = 100_000
+MAX_BLOCKS = 4096
 
 
 @dataclass(frozen=True)

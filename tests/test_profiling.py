@@ -135,3 +135,13 @@ def test_popularity_rank_is_distinct_and_dense(spark, small):
 def test_no_python_udfs_in_profile_plan(small):
     plan = reports.dataset_profile(small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_global_rank_matches_brute_force_across_partitions(spark):
+    from cinerank.functions.ranking import global_row_number
+
+    rows = [(i, (i * 37) % 11) for i in range(1, 2001)]  # many ties on the count
+    df = spark.createDataFrame(rows, "item_id bigint, n bigint").repartition(7)
+    got = {r.item_id: r.rank for r in global_row_number(df, [F.desc("n"), F.asc("item_id")], "rank").collect()}
+    expected = {item: pos for pos, (item, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1)}
+    assert got == expected
