@@ -40,14 +40,17 @@ def with_normalized_action(df: DataFrame) -> DataFrame:
 
 
 def ids_present(user: str = "user_id", movie: str = "movie_id") -> Column:
+    """Both ids are non-null."""
     return F.col(user).isNotNull() & F.col(movie).isNotNull()
 
 
 def ids_in_range(user: str = "user_id", movie: str = "movie_id") -> Column:
+    """Both ids lie in 1..2147483647."""
     return F.col(user).between(MIN_ID, MAX_ID) & F.col(movie).between(MIN_ID, MAX_ID)
 
 
 def action_known() -> Column:
+    """The normalized action is ``rate`` or ``remove``; needs ``_act``."""
     return F.col(ACT).isin("rate", "remove")
 
 

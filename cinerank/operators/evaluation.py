@@ -17,6 +17,7 @@ CLASSIFICATION = "Classification"
 
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
+    """Rows whose prediction is neither null nor NaN."""
     p = F.col("prediction")
     return predictions.where(p.isNotNull() & ~F.isnan(p))
 
@@ -68,6 +69,7 @@ def _confusion_aggs(threshold: float) -> list[Column]:
 
 
 def confusion_counts(predictions: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """tp, fp, tn, fn of predictions thresholded at ``threshold``."""
     return usable_predictions(predictions).agg(*_confusion_aggs(threshold))
 
 

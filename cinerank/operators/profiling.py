@@ -36,10 +36,12 @@ def preview_ratings(ratings: DataFrame, n: int = 5) -> DataFrame:
 
 
 def record_count(ratings: DataFrame) -> DataFrame:
+    """Number of rows."""
     return ratings.agg(F.count(F.lit(1)).alias("num_ratings"))
 
 
 def distinct_counts(ratings: DataFrame) -> DataFrame:
+    """Exact numbers of distinct users and items."""
     return ratings.agg(
         F.count_distinct("user_id").alias("num_users"),
         F.count_distinct("item_id").alias("num_items"),
@@ -174,6 +176,7 @@ def activity_tiers(
 
 
 def mean_ratings_per_user(ratings: DataFrame) -> DataFrame:
+    """Number of users and their mean number of ratings."""
     return user_stats(ratings).agg(
         F.count(F.lit(1)).alias("num_users"),
         F.avg("num_ratings").alias("avg_ratings_per_user"),

@@ -14,6 +14,7 @@ VERY_LATE_SECONDS = 86400
 
 
 def source_label(col: str = "source"):
+    """The source, with null reported as ``unknown``."""
     return F.coalesce(F.col(col), F.lit("unknown"))
 
 

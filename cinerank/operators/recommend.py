@@ -46,6 +46,7 @@ def user_profiles(ratings: DataFrame, users: DataFrame | None) -> DataFrame:
 
 
 def describe_user_ratings(ratings: DataFrame, users: DataFrame | None) -> DataFrame:
+    """count, mean, sample stddev, min and max rating of each target user with a history."""
     r = F.col("rating")
     return user_history(ratings, users).groupBy("user_id").agg(
         F.count(r).alias("count"),
@@ -250,6 +251,7 @@ def target_user_coverage(requests: DataFrame, ratings: DataFrame, train: DataFra
 
 
 def clean_list_name(name: Column) -> Column:
+    """List name trimmed of white space and lower-cased."""
     return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
 
 

@@ -26,6 +26,7 @@ def train_threshold(train_fraction: float) -> int:
 
 
 def split_bucket(seed: int = 42):
+    """Bucket 0..9999 of a row from MD5 of ``'<seed>:<user_id>:<item_id>'``."""
     return md5_bucket([F.lit(seed), F.col("user_id"), F.col("item_id")], BUCKETS)
 
 
@@ -51,14 +52,17 @@ def split_ratings(
 
 
 def train_side(split: DataFrame) -> DataFrame:
+    """Training rows of a split, as ``user_id, item_id, rating``."""
     return split.where(F.col("split") == "train").select("user_id", "item_id", "rating")
 
 
 def test_side(split: DataFrame) -> DataFrame:
+    """Test rows of a split, as ``user_id, item_id, rating``."""
     return split.where(F.col("split") == "test").select("user_id", "item_id", "rating")
 
 
 def split_sizes(split: DataFrame) -> DataFrame:
+    """Row counts on each side of a split."""
     return split.agg(
         F.count_if(F.col("split") == "train").alias("train_count"),
         F.count_if(F.col("split") == "test").alias("test_count"),

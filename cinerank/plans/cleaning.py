@@ -33,8 +33,10 @@ def dedup_rating_events_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def ingest_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: rows, distinct events, redeliveries, rejections by reason and valid rows."""
     return quality.ingest_quality_report(read_rating_events(spark, tables_dir), read_movies(spark, tables_dir))
 
 
 def late_event_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC date of rating: events, late (> 1 h) and very late (> 1 day) first deliveries, and the largest lateness."""
     return quality.late_event_summary(read_rating_events(spark, tables_dir))

@@ -25,16 +25,19 @@ def ratings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_of(spark: SparkSession, tables_dir: str, fraction: float = EVAL_FRACTION) -> DataFrame:
+    """R with its train/test label at ``fraction``, as a written table partitioned by side."""
     return table_set(spark, tables_dir).split(fraction)
 
 
 def train_test_of(
     spark: SparkSession, tables_dir: str, fraction: float = EVAL_FRACTION
 ) -> tuple[DataFrame, DataFrame]:
+    """Training and test sides of the split at ``fraction``."""
     return table_set(spark, tables_dir).train_test(fraction)
 
 
 def targets_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users named by the recommendation requests."""
     return table_set(spark, tables_dir).targets()
 
 

@@ -105,6 +105,7 @@ class TableSet:
 
 
 def table_set(spark: SparkSession, tables_dir: str) -> TableSet:
+    """The session's :class:`TableSet` for ``tables_dir`` (created on first use)."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     with _LOCK:
         if key not in _SETS:

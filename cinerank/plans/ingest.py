@@ -60,10 +60,12 @@ def _committed(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
 
 
 def read_ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted ratings of every committed ingestion run under ``out_dir``."""
     return csv_files.accepted_ratings(_committed(spark, out_dir, "accepted"))
 
 
 def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected lines, with their reason, of every committed ingestion run under ``out_dir``."""
     return csv_files.rejected_lines(_committed(spark, out_dir, "rejected"))
 
 
@@ -77,4 +79,5 @@ def ingest_rating_files_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def rating_file_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file: header order, header check, data lines, accepted and rejected."""
     return csv_files.rating_file_summary(read_rating_csv_lines(spark, tables_dir))

@@ -19,23 +19,28 @@ SPLIT_FRACTIONS = ((0.7, "70/30"), (0.8, "80/20"))
 
 
 def split_ratings_job(spark: SparkSession, tables_dir: str, train_fraction: float = 0.8) -> DataFrame:
+    """R with a seeded, partition-independent train/test label."""
     return split_of(spark, tables_dir, train_fraction)
 
 
 def split_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and test row counts of the 80/20 split."""
     return splits.split_sizes(split_of(spark, tables_dir))
 
 
 def assign_folds_job(spark: SparkSession, tables_dir: str, num_folds: int = 3) -> DataFrame:
+    """Training rows of the 80/20 split with their cross-validation fold, independent of the split."""
     train, _ = train_test_of(spark, tables_dir)
     return splits.assign_folds(train, num_folds, SPLIT_SEED)
 
 
 def user_split_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, ratings on each side of the 80/20 split (how exposed users are to cold start)."""
     return splits.user_split_counts(split_of(spark, tables_dir))
 
 
 def cold_start_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows of the 80/20 split that ALS can score, and those dropped for an unseen user or movie."""
     train, test = train_test_of(spark, tables_dir)
     return model.cold_start_coverage(train, test)
 
@@ -64,16 +69,19 @@ def fit_als_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def predict_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test ratings scored by the evaluation ALS model; rows with an unseen user or movie are dropped."""
     fitted, _, test = fit_evaluation_model(spark, tables_dir)
     return model.predict_ratings(fitted, test)
 
 
 def bias_baseline_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test ratings predicted by user mean + movie mean - global mean of the training side."""
     train, test = train_test_of(spark, tables_dir)
     return model.bias_baseline_predictions(train, test)
 
 
 def global_mean_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test RMSE of the training-mean and the user-plus-movie-mean predictors: the bar a model must beat."""
     train, test = train_test_of(spark, tables_dir)
     return model.global_mean_baseline(train, test)
 
@@ -89,22 +97,27 @@ def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_relevance_job(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The mean-baseline predictions labelled relevant or not, actual and predicted, at ``threshold`` stars."""
     return evaluation.label_relevance(_baseline(spark, tables_dir), threshold)
 
 
 def confusion_counts_job(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """True and false positives and negatives of the thresholded mean-baseline predictions."""
     return evaluation.confusion_counts(_baseline(spark, tables_dir), threshold)
 
 
 def classification_metrics_job(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Pooled precision, recall and F1 of the thresholded mean-baseline predictions."""
     return evaluation.classification_metrics(_baseline(spark, tables_dir), threshold)
 
 
 def metrics_summary_job(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The six evaluation metrics of the mean-baseline predictions as one long table."""
     return evaluation.metrics_summary(_baseline(spark, tables_dir), threshold)
 
 
 def confusion_matrix_job(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The mean-baseline confusion counts as a 2x2 table whose rows are the actual class."""
     return evaluation.confusion_matrix(_baseline(spark, tables_dir), threshold)
 
 

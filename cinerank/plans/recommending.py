@@ -15,34 +15,42 @@ LIST_LENGTH = 10
 
 
 def user_subset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users named by the recommendation requests."""
     return targets_of(spark, tables_dir)
 
 
 def user_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All current ratings of the requested users."""
     return recommend.user_history(ratings_of(spark, tables_dir), targets_of(spark, tables_dir))
 
 
 def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating count and mean of each requested user with a history."""
     return recommend.user_profiles(ratings_of(spark, tables_dir), targets_of(spark, tables_dir))
 
 
 def describe_user_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """count, mean, stddev, min and max rating of each requested user with a history."""
     return recommend.describe_user_ratings(ratings_of(spark, tables_dir), targets_of(spark, tables_dir))
 
 
 def user_top_items_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Each requested user's ``k`` highest-rated movies."""
     return recommend.user_top_items(ratings_of(spark, tables_dir), targets_of(spark, tables_dir), k)
 
 
 def popular_items_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Popularity baseline: the ``k`` most-rated movies."""
     return recommend.popular_items(ratings_of(spark, tables_dir), k)
 
 
 def baseline_overlap_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Per requested user with a history: popular movies already rated and new to them."""
     return recommend.baseline_overlap(ratings_of(spark, tables_dir), targets_of(spark, tables_dir), k)
 
 
 def target_user_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each requested user can be served: no history, rated only on the test side, or servable."""
     train, _ = train_test_of(spark, tables_dir)
     return recommend.target_user_coverage(read_rec_requests(spark, tables_dir), ratings_of(spark, tables_dir), train)
 
@@ -51,6 +59,7 @@ def target_user_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_lists(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Top-``k`` lists of the mean-baseline recommender for the requested users in training."""
     train, _ = train_test_of(spark, tables_dir)
     return recommend.bias_baseline_recommendations(train, targets_of(spark, tables_dir), k)
 
@@ -61,16 +70,19 @@ def flatten_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def recommendation_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user with a mean-baseline list: list items already rated and new ones."""
     flat = recommend.flatten_recommendations(baseline_lists(spark, tables_dir))
     return recommend.recommendation_overlap(flat, ratings_of(spark, tables_dir))
 
 
 def rating_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested user's mean rating against the mean score of their mean-baseline list."""
     flat = recommend.flatten_recommendations(baseline_lists(spark, tables_dir))
     return recommend.rating_alignment(flat, ratings_of(spark, tables_dir), targets_of(spark, tables_dir))
 
 
 def novelty_comparison_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """New movies per requested user: mean-baseline list against the popularity list."""
     flat = recommend.flatten_recommendations(baseline_lists(spark, tables_dir, k))
     return recommend.novelty_comparison(flat, ratings_of(spark, tables_dir), targets_of(spark, tables_dir), k)
 

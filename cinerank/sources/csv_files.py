@@ -142,12 +142,14 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_ratings(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that were accepted, as typed ratings."""
     return parsed.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "user_id", "item_id", "rating", "uploaded_at"
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that were rejected, with the reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 

@@ -61,6 +61,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -70,16 +71,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rating log."""
     return read_table(spark, tables_dir, "rating_events")
 
 
 def read_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The movie catalogue."""
     return read_table(spark, tables_dir, "movies")
 
 
 def read_rating_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded rating files, one row per line."""
     return read_table(spark, tables_dir, "rating_csv_lines")
 
 
 def read_rec_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests for recommendation lists."""
     return read_table(spark, tables_dir, "rec_requests")
