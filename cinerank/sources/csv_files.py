@@ -55,15 +55,15 @@ def read_ratings_csv(
 
 
 def strip_line_end(line: Column) -> Column:
-    """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    """Remove one trailing carriage return (``\\z`` is the absolute end of the text)."""
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def split_fields(text: Column) -> Column:
     """Split at commas; strip spaces, then one pair of surrounding double quotes, from each field."""
     return F.transform(
         F.split(text, ",", -1),
-        lambda f: F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"),
+        lambda f: F.regexp_replace(F.trim(f), r'^"(.*)"\z', "$1"),
     )
 
 
