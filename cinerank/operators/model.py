@@ -20,8 +20,11 @@ from cinerank.storage import use_checkpoint_dir
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
-# Rows per ALS block when the block count is derived from the input size.
-ROWS_PER_BLOCK = 100_000
+# Block count derived from the input size: MLlib's default of 10 blocks (so a
+# fit on up to 10M rows is the same as a stock fit with the same seed), and
+# one block per million rows beyond that.
+MIN_BLOCKS = 10
+ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 4096
 
 
@@ -41,8 +44,9 @@ RECOMMENDING_PARAMS = AlsParams(rank=15, max_iter=15, reg_param=0.1, seed=42)
 
 def blocks_for(num_rows: int) -> int:
     """Block count from the data size (not the core count), so results do not
-    change with cluster size."""
-    return max(2, min(MAX_BLOCKS, math.ceil(num_rows / ROWS_PER_BLOCK)))
+    change with cluster size.  Initial factors are seeded per block, so the
+    block count is part of what makes a fit reproducible."""
+    return max(MIN_BLOCKS, min(MAX_BLOCKS, math.ceil(num_rows / ROWS_PER_BLOCK)))
 
 
 class InvalidTrainingData(ValueError):
