@@ -26,6 +26,9 @@ INT32_MAX = 2147483647
 MIN_BLOCKS = 10
 ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 4096
+# Fits that only rank grid points in a search may use fewer blocks: the block
+# count moves RMSE by well under 1%, and small blocks cost task overhead.
+SEARCH_MIN_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -42,11 +45,11 @@ EVALUATION_PARAMS = AlsParams(rank=10, max_iter=10, reg_param=0.1, seed=42)
 RECOMMENDING_PARAMS = AlsParams(rank=15, max_iter=15, reg_param=0.1, seed=42)
 
 
-def blocks_for(num_rows: int) -> int:
+def blocks_for(num_rows: int, minimum: int = MIN_BLOCKS) -> int:
     """Block count from the data size (not the core count), so results do not
     change with cluster size.  Initial factors are seeded per block, so the
     block count is part of what makes a fit reproducible."""
-    return max(MIN_BLOCKS, min(MAX_BLOCKS, math.ceil(num_rows / ROWS_PER_BLOCK)))
+    return max(minimum, min(MAX_BLOCKS, math.ceil(num_rows / ROWS_PER_BLOCK)))
 
 
 class InvalidTrainingData(ValueError):
