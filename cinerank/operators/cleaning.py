@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cinerank.functions.joins import broadcast_if_small
 from cinerank.functions.ordering import time_then_id_key
 from cinerank.functions.validation import (
-    ACT,
     rejection_reason,
     row_checks_pass,
     stars_or_removal,
@@ -124,7 +123,3 @@ def current_ratings(events: DataFrame, movies: DataFrame) -> DataFrame:
         )
     )
 
-
-def ratings_triplets(ratings: DataFrame) -> DataFrame:
-    """The three columns every rating operator works on."""
-    return ratings.select("user_id", "item_id", "rating")

@@ -1,7 +1,6 @@
 """Model jobs over the small table set: factor laws, convergence, serving semantics."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import recommend
