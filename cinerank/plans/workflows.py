@@ -82,18 +82,15 @@ def tuning_workflow(
     split = splits.split_ratings(ratings, train_fraction, SEED)
     train, test = splits.train_side(split), splits.test_side(split)
     spark = ratings.sparkSession
-    grid_rows = tuning.grid_points(ranks, reg_params, max_iters)
-    folds = splits.assign_folds(train, num_folds, SEED)
-    fold_metrics = tuning.cv_fold_metrics(folds, grid_rows, seed=SEED, parallelism=parallelism)
-    results = tuning.cv_results(tuning.param_grid(spark, ranks, reg_params, max_iters), fold_metrics)
-    best = tuning.best_params(results).first()
-    winner = AlsParams(rank=int(best["rank"]), max_iter=int(best["max_iter"]), reg_param=float(best["reg_param"]), seed=SEED)
+    results, fold_metrics = tuning.cross_validate(
+        train, ranks, reg_params, max_iters, num_folds, SEED, parallelism
+    )
     return {
         "grid": tuning.param_grid(spark, ranks, reg_params, max_iters),
         "cv_fold_rmse": fold_metrics,
         "cv_results": results,
         "best_params": tuning.best_params(results),
-        "best_model": tuning.evaluate_params(train, test, winner),
+        "best_model": tuning.evaluate_best_model(results, train, test, SEED),
         "leaderboard": tuning.cv_leaderboard(results, k),
         "param_impact": tuning.param_impact(results),
         "param_heatmap": tuning.param_heatmap(results, ranks),
