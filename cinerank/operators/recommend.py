@@ -260,7 +260,10 @@ def serve_requests(model: ALSModel, requests: DataFrame, default_k: int = 10) ->
 
     ``k`` is ``num_recs`` (``default_k`` when null); requests with ``k <= 0``
     or for users unknown to the model get no rows.  Each user is scored once,
-    for the longest list any of its requests asks for.
+    for the longest list its own requests ask for, rounded up to a power of
+    two: users are grouped by that length, so a handful of blocked top-k runs
+    (one per distinct rounded length) serve every request, and no user is
+    scored for more than twice its longest list.
     """
     wanted = requests.where(F.col("user_id").isNotNull()).select(
         "request_id",
@@ -268,15 +271,28 @@ def serve_requests(model: ALSModel, requests: DataFrame, default_k: int = 10) ->
         clean_list_name(F.col("list_name")).alias("list_name"),
         F.coalesce(F.col("num_recs"), F.lit(default_k)).alias("k"),
     ).where(F.col("k") > 0)
-    max_k = wanted.agg(F.max("k")).first()[0]
-    if max_k is None:
+    per_user = wanted.groupBy("user_id").agg(
+        F.pow(F.lit(2), F.ceil(F.log2(F.max("k")))).cast("int").alias("_len")
+    )
+    lengths = sorted(r["_len"] for r in per_user.select("_len").distinct().collect())
+    parts = [
+        flatten_recommendations(
+            recommend_for_users(model, per_user.where(F.col("_len") == n).select("user_id"), n)
+        )
+        for n in lengths
+    ]
+    if not parts:
         return wanted.select(
-            "request_id", "user_id", "list_name",
+            "request_id",
+            "user_id",
+            "list_name",
             F.lit(None).cast("int").alias("position"),
             F.lit(None).cast("bigint").alias("item_id"),
             F.lit(None).cast("double").alias("score"),
         ).limit(0)
-    flat = flatten_recommendations(recommend_for_users(model, wanted.select("user_id"), int(max_k)))
+    flat = parts[0]
+    for p in parts[1:]:
+        flat = flat.unionByName(p)
     return (
         wanted.join(flat, "user_id")
         .where(F.col("position") <= F.col("k"))
