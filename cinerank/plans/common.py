@@ -44,12 +44,13 @@ def targets_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_table(
     df: DataFrame, name: str, out_dir: str | None = None, sort_by: list[str] | None = None
 ) -> DataFrame:
-    """Write ``df`` as Parquet (under the shared folder unless ``out_dir`` is given) and read it back.
+    """Write ``df`` as Parquet (in a new folder under the shared folder unless ``out_dir`` is given) and read it back.
 
+    An existing ``out_dir`` is never replaced: the write fails instead.
     ``sort_by`` orders rows within each file so key lookups can skip row groups.
     """
     spark = df.sparkSession
     path = out_dir or new_work_dir(spark, name)
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

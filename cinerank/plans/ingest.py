@@ -10,6 +10,8 @@ reuses the uncommitted batch id and overwrites its folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,11 @@ from cinerank.sources.tables import read_rating_csv_lines
 from cinerank.storage import new_work_dir
 
 MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.LongType())]
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+    ]
 )
 
 
@@ -42,21 +48,24 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> int
     new_files = pending.select("file_name").distinct()
     if new_files.isEmpty():
         return None
+    run_id = "r" + uuid.uuid4().hex  # a letter first keeps the folder value a string when read back
     parsed = csv_files.parse_rating_lines(pending).withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
-    parsed.write.partitionBy("status").mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
-    new_files.select("file_name", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
-        f"{out_dir}/_manifest"
+    parsed.write.partitionBy("status").mode("errorifexists").parquet(
+        f"{out_dir}/lines/batch_id={batch_id}/run_id={run_id}"
     )
+    new_files.select(
+        "file_name", F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(run_id).alias("run_id")
+    ).write.mode("append").parquet(f"{out_dir}/_manifest")
     return batch_id
 
 
 def _committed(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
-    # The manifest has one row per ingested file, so it is broadcast.
-    batches = _manifest(spark, out_dir).select("batch_id").distinct()
+    # One row per committed run; broadcast.
+    runs = _manifest(spark, out_dir).select("batch_id", "run_id").distinct()
     lines = spark.read.parquet(f"{out_dir}/lines").where(F.col("status") == status)
-    return lines.join(F.broadcast(batches), "batch_id", "left_semi")
+    return lines.join(F.broadcast(runs), ["batch_id", "run_id"], "left_semi")
 
 
 def read_ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def fit_als_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     fitted, _, _ = fit_evaluation_model(spark, tables_dir)
     if out_dir is None:
         return model.factor_table(fitted)
-    fitted.write().overwrite().save(out_dir)
+    fitted.write().save(out_dir)  # fails if out_dir exists
     return model.factor_table(ALSModel.load(out_dir))
 
 
