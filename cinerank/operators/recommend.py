@@ -306,9 +306,12 @@ def bias_baseline_recommendations(train: DataFrame, users: DataFrame, k: int = 1
     A user's score for item ``i`` is ``round(u + i - g, decimals)``.  Before
     rounding every user ranks items by the item mean alone, so only items
     within one rounding step of the ``k``-th best mean can enter any list.
-    That candidate set - at most ``k`` items per distinct mean value, the
-    lowest ids - is small and bounded by the rounding, so it is gathered and
-    each user's list is computed from it as a literal array.
+    The candidates are those items, at most ``k`` per distinct mean value
+    (the lowest ids): fewer than ``k`` items above the ``k``-th mean, plus ``k``
+    per distinct mean inside a band one rounding step wide.  That set does not
+    grow with the number of users or ratings, so it is gathered once and each
+    user's list is computed from it as a literal array, with no users x items
+    join.
     """
     g = train.select(F.avg("rating")).scalar()
     item_means = train.groupBy("item_id").agg(F.avg("rating").alias("mean"))
