@@ -99,3 +99,20 @@ def test_latest_wins_plan_is_hash_aggregate(spark, movies):
     events = spark.createDataFrame([ev(1, 10, 1, 3, "rate", 0, 1)], RATING_EVENTS_SCHEMA)
     plan = cleaning.current_ratings(events, movies)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_dedup_keeps_first_delivery_when_copies_disagree(spark, movies):
+    # Made-up deliveries: the second copy of event 1 lost its movie id in transit.
+    rows = [
+        ev(1, 10, 1, 4, "rate", 0, 5, "ios"),
+        ev(1, 10, None, 4, "rate", 0, 9, "ios"),
+        ev(2, 11, 2, 3, "rate", 0, 7, None),
+    ]
+    events = spark.createDataFrame(rows, RATING_EVENTS_SCHEMA)
+    out = {r.event_id: r for r in cleaning.dedup_rating_events(events).collect()}
+    assert (out[1].movie_id, out[1].received_at, out[1].deliveries) == (1, ts(5), 2)
+    assert out[2].source is None and out[2].deliveries == 1
+    # The damaged copy is quarantined on its own; the valid copy still sets the rating.
+    assert [r.reason for r in cleaning.quarantine_rating_events(events, movies).collect()] == ["null_id"]
+    current = {(r.user_id, r.item_id): r.rating for r in cleaning.current_ratings(events, movies).collect()}
+    assert current == {(10, 1): 4.0, (11, 2): 3.0}
