@@ -11,6 +11,7 @@ from cinerank.llm.byte_bpe import encode_and_decode, encoding_digests
 from cinerank.llm.common import read_text_table
 from cinerank.llm.exact_dedup import exact_duplicates
 from cinerank.llm.line_dedup import drop_repeated_lines
+from cinerank.llm.near_dedup import near_duplicates
 from cinerank.llm.phrase_index import contamination
 from cinerank.llm.quality_model import quality_scores
 from cinerank.llm.sequence_files import read_sequences, sequence_folder, write_sequences
@@ -67,3 +68,8 @@ def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of all documents that share four fifths of their four-word shingles."""
+    return near_duplicates(read_text_table(spark, tables_dir, "documents"), size=4)
