@@ -14,6 +14,7 @@ from cinerank.llm.line_dedup import drop_repeated_lines
 from cinerank.llm.near_dedup import near_duplicates
 from cinerank.llm.phrase_index import contamination
 from cinerank.llm.quality_model import quality_scores
+from cinerank.llm.repeated_spans import remove_repeated_spans
 from cinerank.llm.sequence_files import read_sequences, sequence_folder, write_sequences
 from cinerank.llm.token_counts import count_tokens
 
@@ -73,3 +74,9 @@ def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of all documents that share four fifths of their four-word shingles."""
     return near_duplicates(read_text_table(spark, tables_dir, "documents"), size=4)
+
+
+def repeated_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of all documents without 50-byte strings of earlier ones, the texts as digests."""
+    kept = remove_repeated_spans(read_text_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

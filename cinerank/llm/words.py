@@ -26,8 +26,10 @@ MEMO_WORDS = 500_000
 _SPACE = r"\x09-\x0d\x1c-\x20\x{85}\p{Z}"
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Split record batches so that each holds about ``SLICE_BYTES`` of text, one row at least."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Split record batches so that each holds about ``size`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -35,7 +37,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
