@@ -22,7 +22,7 @@ from cinerank.llm.groups import sorted_groups
 from cinerank.llm.words import text_slices
 
 #: Buckets of anchors for each shuffle partition, and bytes of text searched at a time.
-BUCKETS_PER_PARTITION, PIECE_BYTES = 4, 1 << 20
+BUCKETS_PER_PARTITION, PIECE_BYTES = 2, 1 << 20
 #: Marks places before and after a document; it never occurs in UTF-8.
 OUTSIDE = 255
 
@@ -141,17 +141,23 @@ def remove_repeated_spans(
     """Remove each byte covered by a ``length``-byte string that starts in a smaller document too.
 
     Texts are compared as UTF-8 bytes, never across documents, and as they came
-    in, so what is removed from one document still counts for the others.
+    in, so what is removed from one document still counts for the others.  A
+    whole copy of a smaller document is removed at once and not indexed.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, one row per input
     row: sizes in bytes, the number of separate removed runs, and the remaining
     bytes, which may end inside a character.  A null text counts as empty, and
-    shorter texts than ``length`` are kept whole.  Ids are expected to be unique.
+    shorter texts than ``length`` are kept whole.  Ids are expected to be unique;
+    a null id counts as -1.
     """
     half = length // 2
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = np.uint64(partitions * BUCKETS_PER_PARTITION)
-    texts = id_and_text(docs, id_col, text_col)
+    # An id that cannot be null lets all three joins below read one shuffle of the texts.
+    texts = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
+    hashed = texts.where(F.octet_length("text") >= length).select("doc_id", F.sha2("text", 256).alias("text_hash"))
+    firsts = hashed.groupBy("text_hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = hashed.join(firsts, "text_hash").where("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=PIECE_BYTES):
@@ -220,11 +226,12 @@ def remove_repeated_spans(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-            for text, firsts, ends in zip(*(batch.column(k).to_pylist() for k in ("text", "firsts", "ends")), strict=True):
-                raw, gone = text.encode(), 0
-                kept = raw
-                spans = 0
-                if firsts:
+            for copy, text, firsts, ends in zip(*(batch.column(k).to_pylist() for k in ("copy", "text", "firsts", "ends")), strict=True):
+                kept = raw = text.encode()
+                gone = spans = 0
+                if copy:
+                    kept, gone, spans = b"", len(raw), 1
+                elif firsts:
                     depth = np.zeros(len(raw) + 1, dtype=np.int32)
                     np.add.at(depth, np.frombuffer(b"".join(firsts), np.uint32), 1)
                     np.add.at(depth, np.frombuffer(b"".join(ends), np.uint32), -1)
@@ -236,7 +243,7 @@ def remove_repeated_spans(
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **rows}, schema=pa.schema(kinds))
 
     kinds = [("doc_id", pa.int64()), *((k, pa.int64()) for k in ("n_bytes", "n_removed", "n_spans")), ("kept", pa.binary())]
-    anchors = texts.mapInArrow(anchor, "bucket int, hashes binary, docs binary, places binary")
+    anchors = texts.join(copies, "doc_id", "left_anti").mapInArrow(anchor, "bucket int, hashes binary, docs binary, places binary")
     shared = anchors.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(share, "doc_id long, places binary")
     wanted = texts.join(shared.groupBy("doc_id").agg(F.collect_list("places").alias("places")), "doc_id")
     around = wanted.mapInArrow(surround, "bucket int, around binary, docs binary, places binary")
@@ -244,6 +251,6 @@ def remove_repeated_spans(
         compare, "doc_id long, firsts binary, ends binary"
     )
     spans = spans.groupBy("doc_id").agg(F.collect_list("firsts").alias("firsts"), F.collect_list("ends").alias("ends"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans, "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
