@@ -23,7 +23,11 @@ from cinerank.llm.groups import components, sorted_groups
 from cinerank.llm.words import text_slices
 
 #: Minwise tokens of a set, trees, and levels of a tree.
-TOKENS, TREES, LEVELS = 64, 16, 10
+TOKENS, TREES, LEVELS = 128, 16, 10
+#: How far the share of equal minwise tokens may fall below the limit, over four standard deviations of it.
+SLACK = 0.15
+#: Documents of one cluster that a task compares with as many others.
+BLOCK = 1024
 #: Nodes of up to this many documents are compared without further branching.
 SMALL_NODE = 512
 
@@ -68,32 +72,37 @@ def _minwise(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, tokens`` of every document."""
+    """``doc_id, n_shingles, set_hash, tokens, sketch`` of every document.
+
+    The sketch holds one byte of each minwise token, enough to compare sets.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text").to_pylist(), size)
             full = np.array([i for i, s in enumerate(sets) if len(s)], dtype=np.int64)
             tokens: list[bytes | None] = [None] * len(sets)
+            sketches = tokens.copy()
             if len(full):
                 for i, row in zip(full, _minwise([sets[i] for i in full]), strict=True):
-                    tokens[i] = row.tobytes()
+                    tokens[i], sketches[i] = row.tobytes(), row.astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([s.tobytes() for s in sets], pa.binary()),
                     pa.array(tokens, pa.binary()),
+                    pa.array(sketches, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "shingles", "tokens"],
+                names=["doc_id", "n_shingles", "shingles", "tokens", "sketch"],
             )
 
-    signed = docs.mapInArrow(sign, "doc_id long, n_shingles long, shingles binary, tokens binary")
-    return signed.select("doc_id", "n_shingles", F.unhex(F.md5("shingles")).alias("set_hash"), "tokens")
+    signed = docs.mapInArrow(sign, "doc_id long, n_shingles long, shingles binary, tokens binary, sketch binary")
+    return signed.select("doc_id", "n_shingles", F.unhex(F.md5("shingles")).alias("set_hash"), "tokens", "sketch")
 
 
 def _branch(rows: DataFrame) -> DataFrame:
-    """Send documents from their nodes to the next ones: ``doc_id, node, tokens``."""
+    """Send documents with their ``tokens`` from their nodes to the next ones: ``doc_id, node``."""
 
     def go(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,15 +114,14 @@ def _branch(rows: DataFrame) -> DataFrame:
             path = (node ^ chosen.astype(np.uint64)) * _MIX[0, 2]
             path ^= path >> np.uint64(29)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array((path * _MIX[0, 3]).view(np.int64)), batch.column("tokens")],
-                names=["doc_id", "node", "tokens"],
+                [batch.column("doc_id"), pa.array((path * _MIX[0, 3]).view(np.int64))], names=["doc_id", "node"]
             )
 
-    return rows.select("doc_id", "node", "tokens").mapInArrow(go, "doc_id long, node long, tokens binary")
+    return rows.select("doc_id", "node", "tokens").mapInArrow(go, "doc_id long, node long")
 
 
 def _small_nodes(sets: DataFrame) -> DataFrame:
-    """Follow every tree down to nodes small enough to compare: ``doc_id, node, tokens``."""
+    """Follow every tree down to nodes small enough to compare: ``doc_id, node``."""
     rows = sets.select("doc_id", "tokens", F.explode(F.expr(f"sequence(1L, {TREES}L)")).alias("node"))
     leaves = []
     for level in range(1, LEVELS + 1):
@@ -121,36 +129,30 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         sizes = rows.groupBy("node").count().where("count > 1")
         members = rows.join(sizes, "node")
         small = members if level == LEVELS else members.where(F.col("count") <= SMALL_NODE)
-        leaves.append(small.select("doc_id", "node", "tokens"))
-        rows = members.where(F.col("count") > SMALL_NODE)
+        leaves.append(small.select("doc_id", "node"))
+        rows = members.where(F.col("count") > SMALL_NODE).join(sets.select("doc_id", "tokens"), "doc_id")
         if level == LEVELS or sizes.where(F.col("count") > SMALL_NODE).isEmpty():
             break
     return materialize(reduce(DataFrame.unionByName, leaves), "small-nodes")
 
 
-def _similar_in_nodes(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` of a node that share at least ``least`` of their minwise tokens.
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
+
 
-    Without a column ``component``, each document is paired with the most
-    similar one before it.  With it, all pairs of different components are
-    given, as the others are known to be connected.
+def _most_similar(members: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b``: each document of a node and the most similar one before it.
+
+    Only pairs that share at least ``least`` of their minwise tokens are given.
     """
-    known = "component" in members.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "node"):
-            ids = group.column("doc_id").to_numpy()
-            tokens = np.frombuffer(b"".join(group.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
-            component = group.column("component").to_numpy() if known else ids
-            if (component == component[0]).all():
-                continue
-            pairs = []
+            ids, tokens, pairs = group.column("doc_id").to_numpy(), _sketches(group), []
             for i in range(1, len(ids)):
-                others = np.flatnonzero(component[:i] != component[i])
-                if len(others):
-                    shared = (tokens[others] == tokens[i]).mean(axis=1)
-                    chosen = np.flatnonzero(shared >= least) if known else [shared.argmax()]
-                    pairs += [(ids[others[j]], ids[i]) for j in chosen if shared[j] >= least]
+                shared = (tokens[:i] == tokens[i]).mean(axis=1)
+                if shared.max() >= least:
+                    pairs.append((ids[shared.argmax()], ids[i]))
             if pairs:
                 a, b = map(pa.array, np.array(pairs, dtype=np.int64).T)
                 yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
@@ -159,30 +161,102 @@ def _similar_in_nodes(members: DataFrame, least: float) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have at least ``percent`` of their union in common."""
+def _unconnected(members: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` that chain together what is similar in a node but in different components.
+
+    Each document is paired once per node at most, with the first of its chain.
+    """
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "node"):
+            ids, component = group.column("doc_id").to_numpy(), group.column("component").to_numpy()
+            if (component == component[0]).all():
+                continue
+            tokens, chains = _sketches(group), np.arange(len(ids))
+            for i in range(1, len(ids)):
+                others = np.flatnonzero(component[:i] != component[i])
+                similar = others[(tokens[others] == tokens[i]).mean(axis=1) >= least]
+                if len(similar):
+                    joined = np.unique(chains[[*similar, i]])
+                    chains[np.isin(chains, joined)] = joined[0]
+            later = chains != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[chains[later]]), pa.array(ids[later])], names=["a", "b"])
+
+    ordered = members.repartition("node").sortWithinPartitions("node", "doc_id")
+    return ordered.mapInArrow(chain, "a long, b long").distinct()
+
+
+def _read_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id, shingles, sketch`` of the documents in ``ids``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+            sets = shingle_sets(batch.column("text").to_pylist(), size)
+            columns = [[s.tobytes() for s in sets], [t.tobytes() for t in _minwise(sets).astype(np.uint8)]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)], names=["doc_id", "shingles", "sketch"]
+            )
+
+    wanted = docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return materialize(wanted.mapInArrow(read, "doc_id long, shingles binary, sketch binary"), "sets")
+
+
+def _linked(left: bytes, right: bytes, percent: int) -> bool:
+    """Whether two full sets have at least ``percent`` of their union in common."""
+    x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that are linked."""
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [batch.column(k).to_pylist() for k in ("shingles_a", "shingles_b")]
-            keep = []
-            for left, right in zip(*sides, strict=True):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            keep = [_linked(left, right, percent) for left, right in zip(*sides, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.join(named, "doc_id", "left_semi").mapInArrow(read, "doc_id long, shingles binary"), "sets")
+    sets = _read_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size)
     sides = [sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in ("a", "b")]
     return materialize(pairs.join(sides[1], "b").join(sides[0], "a").mapInArrow(intersect, "a long, b long"), "near-links")
 
 
+def _link_clusters(clusters: DataFrame, docs: DataFrame, size: int, percent: int, least: float) -> DataFrame:
+    """Links that join different components of a cluster.
+
+    ``clusters`` holds ``doc_id, component, cluster``.  A large cluster is
+    dealt into blocks, and every two blocks meet in one task.
+    """
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rows = (
+        _read_sets(docs, clusters, size)
+        .join(clusters.join(blocks, "cluster"), "doc_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("cell", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
+    )
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "cell"):
+            ids, block, component = (group.column(k).to_numpy().copy() for k in ("doc_id", "block", "component"))
+            tokens, sets, links = _sketches(group), group.column("shingles").to_pylist(), []
+            one_block = (block == block[0]).all()
+            for i in range(1, len(ids)):
+                others = np.flatnonzero((component[:i] != component[i]) & (one_block | (block[:i] != block[i])))
+                for j in others[(tokens[others] == tokens[i]).mean(axis=1) >= least]:
+                    if component[j] != component[i] and _linked(sets[i], sets[j], percent):
+                        links.append((ids[j], ids[i]))
+                        component[component == component[i]] = component[j]
+            if links:
+                a, b = map(pa.array, np.array(links, dtype=np.int64).T)
+                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
+
+    columns = ["cell", "doc_id", "block", "component", "sketch", "shingles"]
+    ordered = rows.select(columns).repartition("cell").sortWithinPartitions("cell", "doc_id")
+    return materialize(ordered.mapInArrow(meet, "a long, b long"), "near-links")
+
+
 def near_duplicates(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -191,8 +265,8 @@ def near_duplicates(
     Two documents are linked when their sets share at least ``percent`` of
     their union, counted on the full sets.  Documents of equal sets are
     compared once.  A first pass over the small nodes links each document to
-    its most similar one; a second compares all that are still unconnected, so
-    large groups of near copies never need all their pairs.  A pair at the
+    its most similar one; a second compares whatever is similar but still
+    unconnected, so large groups of near copies never need all their pairs.  A pair at the
     limit shares a given small node of depth d with probability (percent/100)^d
     in each of the independent trees.
 
@@ -204,16 +278,19 @@ def near_duplicates(
     texts = id_and_text(docs, id_col, text_col)
     signed = materialize(_signatures(texts, size), "signatures")
     first = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
-    sets = signed.select("doc_id", "tokens").join(first, "doc_id")
-    members = _small_nodes(sets)
+    sets = signed.select("doc_id", "tokens", "sketch").join(first, "doc_id")
+    members = _small_nodes(sets).join(sets.select("doc_id", "sketch"), "doc_id")
 
-    least = percent / 100 - 0.25
-    links = _confirm(_similar_in_nodes(members, least), texts, size, percent)
+    least = percent / 100 - SLACK
+    links = _confirm(materialize(_most_similar(members, least), "near-pairs"), texts, size, percent)
     found = materialize(components(links), "components")
     labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    more = _confirm(_similar_in_nodes(labelled, least), texts, size, percent)
+    clusters = components(_unconnected(labelled, least)).withColumnRenamed("component", "cluster")
+    labels = labelled.select("doc_id", "component").distinct()
+    clusters = materialize(clusters.withColumnRenamed("id", "doc_id").join(labels, "doc_id"), "clusters")
+    more = _link_clusters(clusters, texts, size, percent, least)
     found = components(links.unionByName(more))
 
     classes = first.withColumnRenamed("doc_id", "id").join(found, "id", "left")
