@@ -7,6 +7,7 @@ hot key never concentrates raw rows in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,8 @@ from cinerank.operators.profiling import user_stats
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: rank error about 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
-# Counters kept by the frequent-items sketch; its count error is a few
-# multiples of rows / counters, well inside 0.1% of the rows.
+# Least number of counters kept by the frequent-items sketch; its count error is
+# under four times rows / counters, so a smaller asked-for error takes more.
 FREQUENT_ITEMS_TRACKED = 65_536
 
 
@@ -57,15 +58,17 @@ def approx_popular_items(ratings: DataFrame, support: float = 0.01, error: float
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    n = ratings.select(F.count(F.lit(1))).scalar()
     max_items = int(1.0 / (support - error)) + 1
-    top = ratings.select(
-        F.expr(f"approx_top_k(item_id, {max_items}, {FREQUENT_ITEMS_TRACKED})").alias("top")
+    tracked = max(FREQUENT_ITEMS_TRACKED, math.ceil(4 / error))
+    top = ratings.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(item_id, {max_items}, {tracked})").alias("top")
     )
     return (
-        top.select(F.explode("top").alias("t"))
-        .select(F.col("t.item").cast("bigint").alias("item_id"), F.col("t.count").cast("bigint").alias("est_count"))
-        .where(F.col("est_count") >= F.lit(support - error) * n)
+        top.select("n", F.explode("top").alias("t"))
+        .select(
+            "n", F.col("t.item").cast("bigint").alias("item_id"), F.col("t.count").cast("bigint").alias("est_count"))
+        .where(F.col("est_count") >= F.lit(support - error) * F.col("n"))
+        .drop("n")
     )
 
 

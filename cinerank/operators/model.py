@@ -7,7 +7,6 @@ Scores are plain factor dot products, never clipped to the star range.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -20,15 +19,10 @@ from cinerank.storage import use_checkpoint_dir
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
-# Block count derived from the input size: MLlib's default of 10 blocks (so a
-# fit on up to 10M rows is the same as a stock fit with the same seed), and
-# one block per million rows beyond that.
-MIN_BLOCKS = 10
-ROWS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 4096
-# Fits that only rank grid points in a search may use fewer blocks: the block
-# count moves RMSE by well under 1%, and small blocks cost task overhead.
-SEARCH_MIN_BLOCKS = 4
+# Factor blocks per side. Initial factors are seeded per block, so the number is
+# part of what makes a fit reproducible; it never depends on the data's size.
+# Raise it for tables whose blocks would not fit an executor.
+NUM_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -37,7 +31,7 @@ class AlsParams:
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 42
-    num_blocks: int | None = None  # None: from the training size, see ``blocks_for``
+    num_blocks: int = NUM_BLOCKS
     checkpoint_interval: int = 10
 
 
@@ -45,13 +39,6 @@ EVALUATION_PARAMS = AlsParams(rank=10, max_iter=10, reg_param=0.1, seed=42)
 RECOMMENDING_PARAMS = AlsParams(rank=15, max_iter=15, reg_param=0.1, seed=42)
 
 
-def blocks_for(num_rows: int, minimum: int = MIN_BLOCKS) -> int:
-    """Block count from the data size (not the core count), so results do not
-    change with cluster size.  Initial factors are seeded per block, so the
-    block count is part of what makes a fit reproducible."""
-    return max(minimum, min(MAX_BLOCKS, math.ceil(num_rows / ROWS_PER_BLOCK)))
-
-
 class InvalidTrainingData(ValueError):
     """Raised when ratings cannot be fed to ALS."""
 
@@ -97,16 +84,15 @@ def fit_als(train: DataFrame, params: AlsParams = EVALUATION_PARAMS, num_rows: i
     names a checkpoint folder, which keeps long fits from overflowing the stack.
     """
     if num_rows is None:
-        num_rows = check_training_input(train)
-    blocks = params.num_blocks or blocks_for(num_rows)
+        check_training_input(train)
     use_checkpoint_dir(train.sparkSession)
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
         regParam=params.reg_param,
         seed=params.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=params.num_blocks,
+        numItemBlocks=params.num_blocks,
         implicitPrefs=False,
         nonnegative=False,
         checkpointInterval=params.checkpoint_interval,

@@ -97,12 +97,28 @@ def recommend_for_users(model: ALSModel, users: DataFrame | None, k: int = 10) -
     Users unknown to the model get no row.  Scoring uses MLlib's blocked
     top-k (factor blocks crossed block by block, never a row-level users x
     items join).  ``users=None`` recommends for every user of the model.
+    Items with equal factors score alike for everyone; the lower ids go first.
     """
+    k = min(k, model.itemFactors.count())
     if users is None:
         recs = model.recommendForAllUsers(k)
     else:
         recs = model.recommendForUserSubset(users.select(F.col("user_id")).distinct(), k)
-    return _normalize_mllib_lists(recs)
+    return _lowest_ids_first(_normalize_mllib_lists(recs), model, k)
+
+
+def _lowest_ids_first(recs: DataFrame, model: ALSModel, k: int) -> DataFrame:
+    """Let an item stand for all items of equal factors, then cut the lists to ``k`` again.
+
+    MLlib keeps any of several equal items at the end of a list.
+    """
+    item = F.col("id").cast("bigint")
+    equal = model.itemFactors.groupBy("features").agg(F.slice(F.array_sort(F.collect_list(item)), 1, k).alias("ids"))
+    twins = model.itemFactors.select(item.alias("item_id"), "features").join(equal, "features").select("item_id", "ids")
+    entries = recs.select("user_id", F.inline("recommendations")).join(twins, "item_id")
+    entries = entries.select("user_id", "score", F.explode("ids").alias("item_id")).distinct()
+    lists = entries.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "score")).alias("all"))
+    return lists.select("user_id", F.slice(ranked_list(F.col("all")), 1, k).alias("recommendations"))
 
 
 def flatten_recommendations(recs: DataFrame) -> DataFrame:
@@ -271,9 +287,8 @@ def serve_requests(model: ALSModel, requests: DataFrame, default_k: int = 10) ->
         clean_list_name(F.col("list_name")).alias("list_name"),
         F.coalesce(F.col("num_recs"), F.lit(default_k)).alias("k"),
     ).where(F.col("k") > 0)
-    per_user = wanted.groupBy("user_id").agg(
-        F.pow(F.lit(2), F.ceil(F.log2(F.max("k")))).cast("int").alias("_len")
-    )
+    longest = F.least(F.max("k"), F.lit(model.itemFactors.count()))
+    per_user = wanted.groupBy("user_id").agg(F.pow(F.lit(2), F.ceil(F.log2(longest))).cast("int").alias("_len"))
     lengths = sorted(r["_len"] for r in per_user.select("_len").distinct().collect())
     parts = [
         flatten_recommendations(

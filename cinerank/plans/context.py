@@ -7,8 +7,8 @@ checkpoint folder (cutting the lineage back to the raw log, and surviving
 executor loss), and hands the written table to every later job of the session
 that reads the same folder.
 
-The cache assumes the input tables do not change while the session runs;
-call :func:`forget` after new data lands to rebuild from scratch.
+Tables are kept for one state of the input files, told by their paths, sizes
+and times; when new data lands, the next job builds them again.
 """
 
 from __future__ import annotations
@@ -17,18 +17,19 @@ import threading
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank.operators import model as als
 from cinerank.operators.cleaning import current_ratings
 from cinerank.operators.recommend import user_subset
 from cinerank.operators.splits import split_ratings, test_side, train_side
-from cinerank.sources.tables import read_movies, read_rating_events, read_rec_requests
+from cinerank.sources.tables import read_movies, read_rating_events, read_rec_requests, table_path
 from cinerank.storage import new_work_dir
 
 SPLIT_SEED = 42
 
 _LOCK = threading.RLock()
-_SETS: dict[tuple[str, str], "TableSet"] = {}
+_SETS: dict[tuple[str, str], tuple[object, "TableSet"]] = {}
 
 
 class TableSet:
@@ -104,13 +105,21 @@ class TableSet:
         return self._once(("memo", *key), build)
 
 
+def input_state(spark: SparkSession, tables_dir: str) -> object:
+    """A fingerprint of the input files' paths, sizes and times; their content is not read."""
+    paths = [table_path(tables_dir, name) for name in ("rating_events", "movies", "rec_requests")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+
+
 def table_set(spark: SparkSession, tables_dir: str) -> TableSet:
-    """The session's :class:`TableSet` for ``tables_dir`` (created on first use)."""
+    """The session's :class:`TableSet` for ``tables_dir`` in the state its files have now."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    state = input_state(spark, key[1])
     with _LOCK:
-        if key not in _SETS:
-            _SETS[key] = TableSet(spark, tables_dir.rstrip("/"))
-        return _SETS[key]
+        if key not in _SETS or _SETS[key][0] != state:
+            _SETS[key] = (state, TableSet(spark, key[1]))
+        return _SETS[key][1]
 
 
 def forget(tables_dir: str | None = None) -> None:

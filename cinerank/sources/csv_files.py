@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.joins import broadcast_if_small
 
 HEADER_NAMES = ("movieId", "rating", "userId")
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # Files whose headers are broadcast into the line join when there are at most this many.
@@ -47,10 +47,12 @@ def read_ratings_csv(
 ) -> DataFrame:
     """Ratings from CSV files with a header, as ``user_id, item_id, rating``.
 
-    Every column is read as a string and cast by its header name, so files
-    with different column orders load the same way and no inference pass runs.
+    Every column is read as a string and cast by its header name; no inference
+    pass runs.  All files of ``path`` must have the same header: one with
+    another column order fails the read instead of swapping ids, and is to be
+    read by a call of its own.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, enforceSchema=False).csv(path)
     return select_ratings(raw, user_col, item_col, rating_col)
 
 

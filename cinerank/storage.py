@@ -3,14 +3,11 @@
 Jobs that cut lineage or persist results write under the shared folder named
 by the session setting ``spark.checkpoint.dir``; that folder must be visible to
 every executor (HDFS, S3, a shared mount).  The setting is read from the
-session.  On a cluster a missing setting is an error; a local-mode session
-(one machine, nothing to share) without it gets a fresh temporary folder.
+session, and a missing one is an error.
 """
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +17,6 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder, failing clearly when unset."""
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path and sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="cinerank-local-")
-        logging.getLogger(__name__).warning(
-            "spark.checkpoint.dir is not set; using %s for this local session", path
-        )
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
