@@ -5,7 +5,7 @@ under its batch folder (split by status into accepted ratings and rejected
 lines), and then commits by appending the file names with the batch id to a
 manifest.  Readers only see committed
 batches, so a run that stops half-way leaves nothing visible; the next run
-reuses the uncommitted batch id and overwrites its folders.
+writes folders of its own.
 """
 
 from __future__ import annotations
@@ -90,3 +90,8 @@ def ingest_rating_files_job(spark: SparkSession, tables_dir: str, out_dir: str |
 def rating_file_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded file: header order, header check, data lines, accepted and rejected."""
     return csv_files.rating_file_summary(read_rating_csv_lines(spark, tables_dir))
+
+
+def quarantine_rating_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data line of the uploaded files that cannot be loaded, with the first rule it breaks."""
+    return csv_files.rejected_lines(csv_files.parse_rating_lines(read_rating_csv_lines(spark, tables_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import approx, profiling, reports
+from cinerank.operators import approx, catalogue, profiling, reports
 from cinerank.plans.common import current_ratings_of, ratings_of, write_table
 from cinerank.sources.tables import read_movies
 from cinerank.storage import new_work_dir
@@ -126,3 +126,18 @@ def approx_popular_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_user_activity_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 0.5, 0.9 and 0.99 quantiles of ratings per user, to set activity tiers."""
     return approx.approx_user_activity_quantiles(ratings_of(spark, tables_dir))
+
+
+def genre_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and mean rating per genre of the catalogue."""
+    return catalogue.genre_profile(ratings_of(spark, tables_dir), read_movies(spark, tables_dir))
+
+
+def user_genre_affinity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, share of ratings and mean rating for each genre."""
+    return catalogue.user_genre_affinity(ratings_of(spark, tables_dir), read_movies(spark, tables_dir))
+
+
+def release_year_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and mean rating by release decade of the rated movies."""
+    return catalogue.release_year_profile(ratings_of(spark, tables_dir), read_movies(spark, tables_dir))
