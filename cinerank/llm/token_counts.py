@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cinerank.llm.common import id_and_text
 from cinerank.llm.words import count_texts, load_tokenizer, text_slices, tokenizer_memo
