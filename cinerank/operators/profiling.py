@@ -40,20 +40,28 @@ def record_count(ratings: DataFrame) -> DataFrame:
     return ratings.agg(F.count(F.lit(1)).alias("num_ratings"))
 
 
+def num_distinct(ratings: DataFrame, column: str) -> DataFrame:
+    """One row: how many different values ``column`` has.
+
+    Counting two columns in one aggregate would shuffle every row twice; alone,
+    a column's repeated values collapse before the shuffle.
+    """
+    values = ratings.where(F.col(column).isNotNull()).select(column).distinct()
+    return values.agg(F.count("*").alias("n"))
+
+
 def distinct_counts(ratings: DataFrame) -> DataFrame:
     """Exact numbers of distinct users and items."""
-    return ratings.agg(
-        F.count_distinct("user_id").alias("num_users"),
-        F.count_distinct("item_id").alias("num_items"),
-    )
+    items = num_distinct(ratings, "item_id").scalar()
+    return num_distinct(ratings, "user_id").select(F.col("n").alias("num_users"), items.alias("num_items"))
 
 
 def sparsity(ratings: DataFrame) -> DataFrame:
     """Share of the observed user x item matrix without a rating; null when empty."""
-    counts = ratings.agg(
-        F.count(F.lit(1)).alias("num_ratings"),
-        F.count_distinct("user_id").alias("num_users"),
-        F.count_distinct("item_id").alias("num_items"),
+    counts = record_count(ratings).select(
+        "num_ratings",
+        num_distinct(ratings, "user_id").scalar().alias("num_users"),
+        num_distinct(ratings, "item_id").scalar().alias("num_items"),
     )
     cells = F.col("num_users").cast("double") * F.col("num_items").cast("double")
     return counts.withColumn(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.ranking import global_row_number
-from cinerank.operators.profiling import DEFAULT_TIERS, discrete_median, tier_of, user_stats
+from cinerank.operators.profiling import DEFAULT_TIERS, discrete_median, num_distinct, tier_of, user_stats
 
 STAR_VALUES = (1, 2, 3, 4, 5)
 
@@ -31,8 +31,6 @@ def dataset_profile(ratings: DataFrame, top_users: int = 10) -> DataFrame:
     r = F.col("rating")
     rating_aggs = [
         F.count(F.lit(1)).alias("num_ratings"),
-        F.count_distinct("user_id").alias("num_users"),
-        F.count_distinct("item_id").alias("num_items"),
         F.avg(r).alias("mean"),
         F.stddev_samp(r).alias("stddev"),
         discrete_median("rating").alias("median"),
@@ -47,7 +45,7 @@ def dataset_profile(ratings: DataFrame, top_users: int = 10) -> DataFrame:
     for name, lo, hi in DEFAULT_TIERS:
         cond = n >= lo if hi is None else n.between(lo, hi)
         tier_aggs.append(F.count_if(cond).alias(f"users_{name}"))
-    user_row = stats.agg(*tier_aggs, F.avg("avg_rating").alias("mean_of_user_means"))
+    user_row = stats.agg(F.count("*").alias("num_users"), *tier_aggs, F.avg("avg_rating").alias("mean_of_user_means"))
     top_row = (
         stats.orderBy(F.desc("num_ratings"), F.asc("user_id"))
         .limit(top_users)
@@ -57,7 +55,8 @@ def dataset_profile(ratings: DataFrame, top_users: int = 10) -> DataFrame:
         "*",
         user_row.select(F.struct("*")).scalar().alias("u"),
         top_row.select(F.struct("*")).scalar().alias("t"),
-    )
+        num_distinct(ratings, "item_id").scalar().alias("num_items"),
+    ).withColumn("num_users", F.col("u.num_users"))
     num = F.col("num_ratings").cast("double")
     cells = F.col("num_users").cast("double") * F.col("num_items").cast("double")
     pairs: list[tuple[str, Column]] = [

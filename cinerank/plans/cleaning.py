@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import cleaning, quality
+from cinerank.operators import cleaning, history, quality
 from cinerank.plans.common import current_ratings_of, write_table
-from cinerank.sources.tables import read_movies, read_rating_events
+from cinerank.sources.tables import read_movies, read_rating_csv_lines, read_rating_events
 
 
 def current_ratings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,3 +40,22 @@ def ingest_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def late_event_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC date of rating: events, late (> 1 h) and very late (> 1 day) first deliveries, and the largest lateness."""
     return quality.late_event_summary(read_rating_events(spark, tables_dir))
+
+
+def rating_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every rating with the period in which it was current, to rebuild the ratings as of any moment."""
+    periods = history.rating_history(read_rating_events(spark, tables_dir), read_movies(spark, tables_dir))
+    return write_table(periods, "rating_history", out_dir, ["user_id", "item_id", "valid_from"])
+
+
+def rater_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new raters that still rate in later months."""
+    return history.rater_retention(read_rating_events(spark, tables_dir), read_movies(spark, tables_dir))
+
+
+def merge_rating_sources_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current ratings of the log and the uploaded files together, ready for training."""
+    merged = history.merge_rating_sources(
+        read_rating_events(spark, tables_dir), read_movies(spark, tables_dir), read_rating_csv_lines(spark, tables_dir)
+    )
+    return write_table(merged, "merged_ratings", out_dir, ["user_id", "item_id"])

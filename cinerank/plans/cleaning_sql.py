@@ -53,10 +53,44 @@ SELECT rated_date, count(*) AS num_events,
        max(lateness) AS max_lateness_seconds
 FROM late GROUP BY rated_date"""
 
+_FIRST_VALID = """
+first_valid AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn
+    FROM classified_events WHERE reason IS NULL{only}
+  ) WHERE rn = 1
+)"""
+_RATE = r"lower(regexp_replace(action, '^\s+|\s+$', '', 'g')) = 'rate'"
+
+RATING_HISTORY_SQL = cte_sql(
+    ["classified_events"],
+    f"""
+SELECT user_id, movie_id AS item_id, rating::DOUBLE AS rating, event_id, rated_at AS valid_from, valid_to FROM (
+  SELECT *, lead(rated_at) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at, event_id) AS valid_to FROM first_valid
+) WHERE {_RATE} AND valid_to IS DISTINCT FROM rated_at""",
+    extra=_FIRST_VALID.format(only=""),
+)
+
+RATER_RETENTION_SQL = cte_sql(
+    ["classified_events"],
+    """
+SELECT c.cohort_month, datediff('month', c.cohort_month, a.month)::INTEGER AS months_since, s.n AS cohort_users,
+       count(*) AS active_users, 100.0 * count(*) / s.n AS retention_pct
+FROM active a JOIN cohorts c USING (user_id)
+JOIN (SELECT cohort_month, count(*) AS n FROM cohorts GROUP BY cohort_month) s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, a.month, s.n""",
+    extra=_FIRST_VALID.format(only=f" AND {_RATE}")
+    + """,
+active AS (SELECT DISTINCT user_id, date_trunc('month', received_at AT TIME ZONE 'UTC')::DATE AS month FROM first_valid),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id)""",
+)
+
 REFERENCE_SQL = {
     "current_ratings": CURRENT_RATINGS_SQL,
     "quarantine_rating_events": QUARANTINE_RATING_EVENTS_SQL,
     "dedup_rating_events": DEDUP_RATING_EVENTS_SQL,
     "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
     "late_event_summary": LATE_EVENT_SUMMARY_SQL,
+    "rating_history": RATING_HISTORY_SQL,
+    "rater_retention": RATER_RETENTION_SQL,
 }

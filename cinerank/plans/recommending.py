@@ -4,12 +4,14 @@ popularity baseline and their comparison."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinerank.operators import recommend
+from cinerank.operators import recommend, unseen
 from cinerank.operators.model import RECOMMENDING_PARAMS
-from cinerank.plans.common import ratings_of, targets_of, train_test_of, write_table
+from cinerank.plans.common import current_ratings_of, ratings_of, targets_of, train_test_of, write_table
 from cinerank.plans.context import table_set
-from cinerank.sources.tables import read_rec_requests
+from cinerank.plans.tuning import winning_params_of
+from cinerank.sources.tables import read_rec_requests, read_table
 
 LIST_LENGTH = 10
 
@@ -123,3 +125,35 @@ def recommendation_comparison_job(spark: SparkSession, tables_dir: str, k: int =
     """Requested users' ALS lists against the popularity list: history overlap and score gap."""
     flat = personalized_recommendations_job(spark, tables_dir, k)
     return recommend.recommendation_comparison(flat, ratings_of(spark, tables_dir), targets_of(spark, tables_dir), k)
+
+
+def tuned_recommendations_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Top-k lists of a model refitted with the settings that win the grid search, which each row names."""
+    params = winning_params_of(spark, tables_dir)
+    fitted = table_set(spark, tables_dir).model(params, 0.8)
+    flat = recommend.flatten_recommendations(recommend.recommend_for_users(fitted, targets_of(spark, tables_dir), k))
+    return flat.select(
+        "*",
+        F.lit(params.rank).alias("rank"),
+        F.lit(params.reg_param).alias("reg_param"),
+        F.lit(params.max_iter).alias("max_iter"),
+    )
+
+
+def unseen_recommendations_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Movies that each requested user has not rated: the model's choice, or popular ones for users it doesn't know."""
+    train, _ = train_test_of(spark, tables_dir)
+    fitted, ratings = recommending_model(spark, tables_dir), ratings_of(spark, tables_dir)
+    return unseen.unseen_recommendations(fitted, train, ratings, targets_of(spark, tables_dir), k)
+
+
+def ranking_quality_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """How well the model's lists and the popular movies find what users liked in held-out ratings."""
+    return unseen.ranking_quality(recommending_model(spark, tables_dir), *train_test_of(spark, tables_dir), k)
+
+
+def served_list_quality_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Hit rate and precision of the lists that users were shown, from later clicks and ratings."""
+    impressions, clicks = (read_table(spark, tables_dir, name) for name in ("rec_impressions", "rec_clicks"))
+    ratings = current_ratings_of(spark, tables_dir)
+    return unseen.served_list_quality(read_rec_requests(spark, tables_dir), impressions, clicks, ratings, k)

@@ -65,6 +65,25 @@ SELECT b.user_id, o.new_items AS personalized_new, b.new_items AS popular_new
 FROM ({_BASELINE_OVERLAP}) b LEFT JOIN ({_OVERLAP}) o USING (user_id)""",
 )
 
+SERVED_LIST_QUALITY_SQL = cte_sql(
+    ["current_ratings"],
+    r"""
+SELECT list_name, count(*) AS requests, sum(items)::BIGINT AS shown_items, sum(hits)::BIGINT AS hit_items,
+       avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate, avg(hits / items) AS precision_at_k
+FROM (
+  SELECT lower(regexp_replace(list_name, '^\s+|\s+$', '', 'g')) AS list_name, r.request_id, count(*) AS items,
+         count(*) FILTER (WHERE EXISTS (FROM rec_clicks c WHERE c.request_id = s.request_id AND c.movie_id = s.movie_id
+                                        AND c.clicked_at >= s.shown_at)
+                             OR EXISTS (FROM current_ratings g WHERE g.user_id = r.user_id AND g.item_id = s.movie_id
+                                        AND g.rating >= 3 AND g.rated_at > s.shown_at)) AS hits
+  FROM rec_requests r JOIN (
+    SELECT request_id, movie_id, min(position) AS position, min(shown_at) AS shown_at
+    FROM rec_impressions WHERE movie_id IS NOT NULL GROUP BY request_id, movie_id
+  ) s USING (request_id)
+  WHERE s.position <= 10 GROUP BY ALL
+) GROUP BY list_name""",
+)
+
 REFERENCE_SQL = {
     "user_subset": USER_SUBSET_SQL,
     "user_history": USER_HISTORY_SQL,
@@ -78,4 +97,5 @@ REFERENCE_SQL = {
     "recommendation_overlap": RECOMMENDATION_OVERLAP_SQL,
     "rating_alignment": RATING_ALIGNMENT_SQL,
     "novelty_comparison": NOVELTY_COMPARISON_SQL,
+    "served_list_quality": SERVED_LIST_QUALITY_SQL,
 }

@@ -52,11 +52,32 @@ REC_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+REC_IMPRESSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("impression_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("shown_at", T.TimestampType()),
+    ]
+)
+
+REC_CLICKS_SCHEMA = T.StructType(
+    [
+        T.StructField("click_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("clicked_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "rating_events": RATING_EVENTS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     "rating_csv_lines": RATING_CSV_LINES_SCHEMA,
     "rec_requests": REC_REQUESTS_SCHEMA,
+    "rec_impressions": REC_IMPRESSIONS_SCHEMA,
+    "rec_clicks": REC_CLICKS_SCHEMA,
 }
 
 

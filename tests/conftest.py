@@ -64,7 +64,7 @@ def tmp_out():
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in ("rating_events", "movies", "rating_csv_lines", "rec_requests"):
+    for t in ("rating_events", "movies", "rating_csv_lines", "rec_requests", "rec_impressions", "rec_clicks"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
 
