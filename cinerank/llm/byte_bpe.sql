@@ -3,6 +3,8 @@
 -- leftmost pair of lowest rank in every word, until no pair can be merged.
 -- Where no merge of the new token ranks below it, the other occurrences of that
 -- pair would be the next to go, so they are contracted in the same round.
+-- Windows run over all words in a row, which costs far less than one window a
+-- word; the last token of a word has no pair, so nothing reaches into the next.
 WITH RECURSIVE parts AS (
     SELECT word, 0 AS round, first AS pos, v.id
     FROM (SELECT word, bytes, unnest(range(1, length(bytes), 2)) AS first FROM words ANTI JOIN vocabulary USING (bytes)) w
@@ -11,21 +13,23 @@ WITH RECURSIVE parts AS (
     (WITH pairs AS MATERIALIZED (
     SELECT p.*, m.merged, coalesce(m.repeatable, FALSE) AS repeatable
     FROM (
-        SELECT *, lead(id) OVER (PARTITION BY word ORDER BY pos) AS next_id,
-            row_number() OVER (PARTITION BY word ORDER BY pos) AS n
+        SELECT *, row_number() OVER tokens AS n,
+            CASE WHEN lead(word) OVER tokens = word THEN lead(id) OVER tokens END AS next_id
         FROM parts
+        WINDOW tokens AS (ORDER BY word, pos)
     ) p
     LEFT JOIN merges m ON m.left_id = p.id AND m.right_id = p.next_id
     )
     SELECT word, round + 1, pos, CASE WHEN hit THEN merged ELSE id END
     FROM (
-        SELECT *, n - 1 - coalesce(max(CASE WHEN hit THEN 0 ELSE n END) OVER (
-            PARTITION BY word ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS hits_before
+        SELECT *, n - 1 - greatest(first_n - 1, max(CASE WHEN hit THEN 0 ELSE n END) OVER (
+            ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS hits_before
         FROM (
-            SELECT pairs.*, n = lowest % 4294967296 OR repeatable AND merged = lowest // 4294967296 AS hit
+            SELECT pairs.*, first_n, n = lowest % 4294967296 OR repeatable AND merged = lowest // 4294967296 AS hit
             FROM pairs
             JOIN (
-                SELECT word, min(merged * 4294967296 + n) AS lowest FROM pairs WHERE merged IS NOT NULL GROUP BY word
+                SELECT word, min(merged * 4294967296 + n) AS lowest, min(n) AS first_n
+                FROM pairs GROUP BY word HAVING lowest IS NOT NULL
             ) USING (word)
         )
     )
