@@ -2,9 +2,9 @@
 
 Every document starts at the root of several independent trees.  A node sends
 its documents on by one of their minwise tokens, which the path so far
-selects; similar sets tend to have the same one.  Documents that reach a small
-node together are compared with each other there, and what looks similar is
-confirmed on the full shingle sets.
+selects; similar sets tend to have the same one.  Nodes branch until few of
+their documents are unconnected.  These are compared with each other and the
+rest there, and what looks similar is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ TOKENS, TREES, LEVELS = 128, 16, 10
 SLACK = 0.15
 #: Documents of one cluster that a task compares with as many others.
 BLOCK = 1024
-#: Nodes of up to this many documents are compared without further branching.
+#: Nodes with up to this many documents outside their largest component are compared without further branching.
 SMALL_NODE = 512
+#: About how many documents of a large node all others of it are compared with.
+LEADERS = 32
 
 _MIX = np.random.default_rng(20).integers(1, 1 << 63, size=(3, TOKENS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -120,20 +122,82 @@ def _branch(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "node", "tokens").mapInArrow(go, "doc_id long, node long")
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """Follow every tree down to nodes small enough to compare: ``doc_id, node``."""
-    rows = sets.select("doc_id", "tokens", F.explode(F.expr(f"sequence(1L, {TREES}L)")).alias("node"))
-    leaves = []
+def _first_nodes(sets: DataFrame, trees: range) -> DataFrame:
+    """Where documents go from the roots of ``trees``: ``doc_id, node``."""
+    roots = F.explode(F.array(*(F.lit(tree).cast("long") for tree in trees)))
+    return materialize(_branch(sets.select("doc_id", "tokens", roots.alias("node"))), "path-nodes")
+
+
+def _neighbours(nodes: DataFrame) -> DataFrame:
+    """Deal nodes into cells of about ``SMALL_NODE`` documents: ``doc_id, cell, leads``.
+
+    Some documents of a large node lead it: they are in all of its cells, so
+    that what is similar to them is connected across cells.
+    """
+    sizes = nodes.groupBy("node").count().where("count > 1")
+    blocks, key = F.ceil(F.col("count") / SMALL_NODE), F.xxhash64("doc_id")
+    share = F.shiftrightunsigned(key, 11) * F.lit(2.0**-53)
+    dealt = nodes.join(sizes, "node").withColumn("leads", (blocks > 1) & (share * F.col("count") < LEADERS))
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    dealt = dealt.withColumn("block", F.explode(F.when(F.col("leads"), every).otherwise(F.array(F.pmod(key, blocks)))))
+    return dealt.select("doc_id", F.xxhash64("node", "block").alias("cell"), "leads")
+
+
+def _unsettled(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Follow trees down from ``nodes`` to what is still to be compared.
+
+    ``labels`` holds the ``component`` of each document.  A node whose
+    documents are all connected is settled.  Any other one branches until few
+    documents lie outside its largest component, its core.
+
+    Returns ``doc_id, component, node, core, n_core, n_others``.
+    """
+    found, large = [], F.col("n_others") > SMALL_NODE
     for level in range(1, LEVELS + 1):
-        rows = materialize(_branch(rows), "path-nodes")
-        sizes = rows.groupBy("node").count().where("count > 1")
-        members = rows.join(sizes, "node")
-        small = members if level == LEVELS else members.where(F.col("count") <= SMALL_NODE)
-        leaves.append(small.select("doc_id", "node"))
-        rows = members.where(F.col("count") > SMALL_NODE).join(sets.select("doc_id", "tokens"), "doc_id")
-        if level == LEVELS or sizes.where(F.col("count") > SMALL_NODE).isEmpty():
+        members = nodes.join(labels, "doc_id")
+        parts = members.groupBy("node", "component").count().groupBy("node")
+        sizes = parts.agg(F.max(F.struct("count", "component")).alias("core"), F.sum("count").alias("total")).select(
+            "node",
+            F.col("core.component").alias("core"),
+            F.col("core.count").alias("n_core"),
+            (F.col("total") - F.col("core.count")).alias("n_others"),
+        )
+        sizes = materialize(sizes.where("n_others > 0"), "node-sizes")
+        members = members.join(sizes, "node")
+        if level == LEVELS or sizes.where(large).isEmpty():
+            found.append(members)
             break
-    return materialize(reduce(DataFrame.unionByName, leaves), "small-nodes")
+        found.append(members.where(~large))
+        nodes = members.where(large).select("doc_id", "node").join(sets.select("doc_id", "tokens"), "doc_id")
+        nodes = materialize(_branch(nodes), "path-nodes")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Deal unsettled nodes into cells in which all their unconnected pairs meet.
+
+    A large node is dealt into blocks of about ``SMALL_NODE`` documents.  Each
+    block outside the core meets every block in a cell of its own; blocks of
+    the core, being connected, do not meet each other.
+
+    Returns ``doc_id, component, cell, block``.
+    """
+    key = F.xxhash64("doc_id")
+    one = F.col("n_core") + F.col("n_others") <= SMALL_NODE
+    rows = members.select(
+        "doc_id",
+        "component",
+        "node",
+        (~one & (F.col("component") == F.col("core"))).alias("in_core"),
+        F.ceil(F.col("n_others") / SMALL_NODE).alias("others"),
+        F.when(one, 0).otherwise(F.ceil(F.col("n_core") / SMALL_NODE)).alias("cores"),
+    )
+    in_core = F.col("others") + F.pmod(key, F.greatest("cores", F.lit(1)))
+    met = F.when(F.col("in_core"), F.col("others")).otherwise(F.col("others") + F.col("cores"))
+    rows = rows.withColumn("block", F.when(F.col("in_core"), in_core).otherwise(F.pmod(key, "others")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
+    cell = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
+    return rows.select("doc_id", "component", cell.alias("cell"), "block")
 
 
 def _sketches(table: pa.Table) -> np.ndarray:
@@ -141,34 +205,36 @@ def _sketches(table: pa.Table) -> np.ndarray:
 
 
 def _most_similar(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b``: each document of a node and the most similar one before it.
+    """Pairs ``a, b``: each document of a cell with the most similar leading and other one before it.
 
     Only pairs that share at least ``least`` of their minwise tokens are given.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "node"):
+        for group in sorted_groups(batches, "cell"):
             ids, tokens, pairs = group.column("doc_id").to_numpy(), _sketches(group), []
+            leading = int(group.column("leads").to_numpy().sum())
             for i in range(1, len(ids)):
                 shared = (tokens[:i] == tokens[i]).mean(axis=1)
-                if shared.max() >= least:
-                    pairs.append((ids[shared.argmax()], ids[i]))
+                for start, part in ((0, shared[:leading]), (leading, shared[leading:])):
+                    if len(part) and part.max() >= least:
+                        pairs.append((ids[start + part.argmax()], ids[i]))
             if pairs:
                 a, b = map(pa.array, np.array(pairs, dtype=np.int64).T)
                 yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
 
-    ordered = members.repartition("node").sortWithinPartitions("node", "doc_id")
+    ordered = members.repartition("cell").sortWithinPartitions("cell", F.desc("leads"), "doc_id")
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _unconnected(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` that chain together what is similar in a node but in different components.
+    """Pairs ``a, b`` that chain together what is similar in a cell but in different components.
 
-    Each document is paired once per node at most, with the first of its chain.
+    Each document is paired once per cell at most, with the first of its chain.
     """
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "node"):
+        for group in sorted_groups(batches, "cell"):
             ids, component = group.column("doc_id").to_numpy(), group.column("component").to_numpy()
             if (component == component[0]).all():
                 continue
@@ -182,7 +248,7 @@ def _unconnected(members: DataFrame, least: float) -> DataFrame:
             later = chains != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[chains[later]]), pa.array(ids[later])], names=["a", "b"])
 
-    ordered = members.repartition("node").sortWithinPartitions("node", "doc_id")
+    ordered = members.repartition("cell").sortWithinPartitions("cell", "doc_id")
     return ordered.mapInArrow(chain, "a long, b long").distinct()
 
 
@@ -264,11 +330,11 @@ def near_duplicates(
 
     Two documents are linked when their sets share at least ``percent`` of
     their union, counted on the full sets.  Documents of equal sets are
-    compared once.  A first pass over the small nodes links each document to
-    its most similar one; a second compares whatever is similar but still
-    unconnected, so large groups of near copies never need all their pairs.  A pair at the
-    limit shares a given small node of depth d with probability (percent/100)^d
-    in each of the independent trees.
+    compared once.  A first pass over the first nodes links each document to
+    its most similar ones; a second compares whatever is similar but still
+    unconnected, so large groups of near copies never need all their pairs.  A
+    pair at the limit shares a given node of depth d with probability
+    (percent/100)^d in each of the independent trees.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row;
     ``component_id`` is the smallest id that links lead to and ``kept`` marks
@@ -279,16 +345,17 @@ def near_duplicates(
     signed = materialize(_signatures(texts, size), "signatures")
     first = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
     sets = signed.select("doc_id", "tokens", "sketch").join(first, "doc_id")
-    members = _small_nodes(sets).join(sets.select("doc_id", "sketch"), "doc_id")
+    sketches = sets.select("doc_id", "sketch")
+    nodes = _first_nodes(sets, range(1, TREES + 1))
 
     least = percent / 100 - SLACK
-    links = _confirm(materialize(_most_similar(members, least), "near-pairs"), texts, size, percent)
-    found = materialize(components(links), "components")
-    labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    clusters = components(_unconnected(labelled, least)).withColumnRenamed("component", "cluster")
-    labels = labelled.select("doc_id", "component").distinct()
+    near = _most_similar(_neighbours(nodes).join(sketches, "doc_id"), least)
+    links = _confirm(materialize(near, "near-pairs"), texts, size, percent)
+    found = materialize(components(links), "components").withColumnRenamed("id", "doc_id")
+    labels = sets.select("doc_id").join(found, "doc_id", "left")
+    labels = materialize(labels.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
+    cells = _cells(_unsettled(nodes, sets, labels)).join(sketches, "doc_id")
+    clusters = components(_unconnected(cells, least)).withColumnRenamed("component", "cluster")
     clusters = materialize(clusters.withColumnRenamed("id", "doc_id").join(labels, "doc_id"), "clusters")
     more = _link_clusters(clusters, texts, size, percent, least)
     found = components(links.unionByName(more))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinerank.llm import near_dedup
 from cinerank.llm.byte_bpe import encode_and_decode
 from cinerank.llm.chat_format import conversation_digests, escape, format_windows, read_turns, unescape
 from cinerank.llm.exact_dedup import exact_duplicates
@@ -142,6 +143,37 @@ def test_near_duplicates(docs, plain):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in rows.items())
 
 
+def _near_copies(n: int, words: int, changed: int, seed: int) -> list[str]:
+    """Made-up texts of numbered words, each with ``changed`` of them replaced."""
+    dice = random.Random(seed)
+    texts = []
+    for k in range(n):
+        text = [f"w{seed}x{i}" for i in range(words)]
+        for i in dice.sample(range(words), changed):
+            text[i] = f"own{seed}x{k}x{i}"
+        texts.append(" ".join(text))
+    return texts
+
+
+def test_large_groups_of_near_copies_are_dealt_into_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 16)
+    largest, read = [], near_dedup._cells
+    texts = [*_near_copies(300, 100, 2, 1), *_near_copies(100, 100, 2, 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def measured(members):
+        cells = read(members)
+        largest.append(cells.groupBy("cell").count().agg(F.max("count")).first()[0] or 0)
+        return cells
+
+    monkeypatch.setattr(near_dedup, "_cells", measured)
+    found = _rows(near_duplicates(docs, size=1))
+    assert {i: r.component_id for i, r in found.items()} == {i: 0 if i < 300 else 300 for i in range(400)}
+    first = near_dedup._neighbours(spark.range(400).select(F.col("id").alias("doc_id"), F.lit(1).cast("long").alias("node")))
+    largest.append(first.groupBy("cell").count().agg(F.max("count")).first()[0])
+    assert max(largest) <= 16 * 2 + 2 * near_dedup.LEADERS
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = components(chain.unionByName(spark.createDataFrame([(99, 98)], "a long, b long"))).collect()
