@@ -26,8 +26,6 @@ from cinerank.llm.words import text_slices
 TOKENS, TREES, LEVELS = 128, 16, 10
 #: How far the share of equal minwise tokens may fall below the limit, over four standard deviations of it.
 SLACK = 0.15
-#: Documents of one cluster that a task compares with as many others.
-BLOCK = 1024
 #: Nodes with up to this many documents outside their largest component are compared without further branching.
 SMALL_NODE = 512
 #: About how many documents of a large node all others of it are compared with.
@@ -227,29 +225,36 @@ def _most_similar(members: DataFrame, least: float) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _unconnected(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` that chain together what is similar in a cell but in different components.
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table.column(name).to_numpy().copy() for name in names]
 
-    Each document is paired once per cell at most, with the first of its chain.
+
+def _others(component: np.ndarray, block: np.ndarray, i: int) -> np.ndarray:
+    """Rows before ``i`` of other components, and of the other block where a cell has two."""
+    one_block = block.min() == block.max()
+    return np.flatnonzero((component[:i] != component[i]) & (one_block | (block[:i] != block[i])))
+
+
+def _candidates(cells: DataFrame, least: float) -> DataFrame:
+    """The rows of ``cells`` whose documents look similar to one of another component there.
+
+    Two blocks of one cell are only compared with each other.
     """
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "cell"):
-            ids, component = group.column("doc_id").to_numpy(), group.column("component").to_numpy()
-            if (component == component[0]).all():
-                continue
-            tokens, chains = _sketches(group), np.arange(len(ids))
-            for i in range(1, len(ids)):
-                others = np.flatnonzero(component[:i] != component[i])
+            component, block, tokens = (*_columns(group, "component", "block"), _sketches(group))
+            wanted = np.zeros(len(tokens), dtype=bool)
+            for i in range(1, len(tokens)):
+                others = _others(component, block, i)
                 similar = others[(tokens[others] == tokens[i]).mean(axis=1) >= least]
-                if len(similar):
-                    joined = np.unique(chains[[*similar, i]])
-                    chains[np.isin(chains, joined)] = joined[0]
-            later = chains != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[chains[later]]), pa.array(ids[later])], names=["a", "b"])
+                wanted[similar] = True
+                wanted[i] |= len(similar) > 0
+            yield from group.select(["doc_id", "component", "cell", "block"]).filter(pa.array(wanted)).to_batches()
 
-    ordered = members.repartition("cell").sortWithinPartitions("cell", "doc_id")
-    return ordered.mapInArrow(chain, "a long, b long").distinct()
+    ordered = cells.repartition("cell").sortWithinPartitions("cell", "doc_id")
+    found = ordered.select("doc_id", "component", "cell", "block", "sketch")
+    return materialize(found.mapInArrow(look, "doc_id long, component long, cell long, block long"), "candidates")
 
 
 def _read_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -288,30 +293,34 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     return materialize(pairs.join(sides[1], "b").join(sides[0], "a").mapInArrow(intersect, "a long, b long"), "near-links")
 
 
-def _link_clusters(clusters: DataFrame, docs: DataFrame, size: int, percent: int, least: float) -> DataFrame:
-    """Links that join different components of a cluster.
+def _shared(codes: np.ndarray, starts: np.ndarray, i: int) -> np.ndarray:
+    """How many shingles set ``i`` has in common with each set before it; none may be empty."""
+    own = np.zeros(codes.max() + 1, dtype=np.int64)
+    own[codes[starts[i] : starts[i + 1]]] = 1
+    return np.add.reduceat(own[codes[: starts[i]]], starts[:i])
+
 
-    ``clusters`` holds ``doc_id, component, cluster``.  A large cluster is
-    dealt into blocks, and every two blocks meet in one task.
+def _link_candidates(candidates: DataFrame, docs: DataFrame, size: int, percent: int, least: float) -> DataFrame:
+    """Links that join different components, found on the full sets in the cells of ``candidates``.
+
+    Each document enters a cell once, however many others it resembles there.
     """
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = (
-        _read_sets(docs, clusters, size)
-        .join(clusters.join(blocks, "cluster"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("cell", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
-    )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "cell"):
-            ids, block, component = (group.column(k).to_numpy().copy() for k in ("doc_id", "block", "component"))
-            tokens, sets, links = _sketches(group), group.column("shingles").to_pylist(), []
-            one_block = (block == block[0]).all()
+            ids, component, block = _columns(group, "doc_id", "component", "block")
+            sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+            codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            sizes, tokens, links = np.array([len(x) for x in sets]), _sketches(group), []
+            starts = np.concatenate([[0], np.cumsum(sizes)])
             for i in range(1, len(ids)):
-                others = np.flatnonzero((component[:i] != component[i]) & (one_block | (block[:i] != block[i])))
-                for j in others[(tokens[others] == tokens[i]).mean(axis=1) >= least]:
-                    if component[j] != component[i] and _linked(sets[i], sets[j], percent):
+                others = _others(component, block, i)
+                others = others[(tokens[others] == tokens[i]).mean(axis=1) >= least]
+                if not len(others):
+                    continue
+                both = _shared(codes, starts, i)[others]
+                for j in others[100 * both >= percent * (sizes[others] + sizes[i] - both)]:
+                    if component[j] != component[i]:
                         links.append((ids[j], ids[i]))
                         component[component == component[i]] = component[j]
             if links:
@@ -319,7 +328,8 @@ def _link_clusters(clusters: DataFrame, docs: DataFrame, size: int, percent: int
                 yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
 
     columns = ["cell", "doc_id", "block", "component", "sketch", "shingles"]
-    ordered = rows.select(columns).repartition("cell").sortWithinPartitions("cell", "doc_id")
+    rows = _read_sets(docs, candidates, size).join(candidates, "doc_id").select(columns)
+    ordered = rows.repartition("cell").sortWithinPartitions("cell", "doc_id")
     return materialize(ordered.mapInArrow(meet, "a long, b long"), "near-links")
 
 
@@ -355,9 +365,7 @@ def near_duplicates(
     labels = sets.select("doc_id").join(found, "doc_id", "left")
     labels = materialize(labels.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
     cells = _cells(_unsettled(nodes, sets, labels)).join(sketches, "doc_id")
-    clusters = components(_unconnected(cells, least)).withColumnRenamed("component", "cluster")
-    clusters = materialize(clusters.withColumnRenamed("id", "doc_id").join(labels, "doc_id"), "clusters")
-    more = _link_clusters(clusters, texts, size, percent, least)
+    more = _link_candidates(_candidates(cells, least), texts, size, percent, least)
     found = components(links.unionByName(more))
 
     classes = first.withColumnRenamed("doc_id", "id").join(found, "id", "left")

@@ -174,6 +174,23 @@ def test_large_groups_of_near_copies_are_dealt_into_small_cells(spark, monkeypat
     assert max(largest) <= 16 * 2 + 2 * near_dedup.LEADERS
 
 
+def test_alike_texts_without_links_are_not_paired(spark, monkeypatch):
+    """Pages of one template resemble each other in a chain, but only those that meet in a cell are compared."""
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 16)
+    copied, link = [], near_dedup._link_candidates
+
+    def measured(candidates, *rest):
+        copied.append(candidates.groupBy("cell").count().agg(F.max("count")).first()[0])
+        return link(candidates, *rest)
+
+    monkeypatch.setattr(near_dedup, "_link_candidates", measured)
+    texts = [*_near_copies(200, 200, 18, 3), *_near_copies(1, 200, 0, 4)]
+    texts.append(texts[7].replace("w3x", "other", 3))
+    found = _rows(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=1))
+    assert {i: r.component_id for i, r in found.items()} == {**{i: i for i in range(201)}, 201: 7}
+    assert max(copied) <= 2 * 16 * 2
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = components(chain.unionByName(spark.createDataFrame([(99, 98)], "a long, b long"))).collect()
