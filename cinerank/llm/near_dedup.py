@@ -9,6 +9,7 @@ rest there, and what looks similar is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,7 +23,7 @@ from cinerank.llm.common import id_and_text, materialize
 from cinerank.llm.groups import components, sorted_groups
 from cinerank.llm.words import text_slices
 
-#: Minwise tokens of a set, trees, and levels of a tree.
+#: Minwise tokens of a set, trees followed at a time, and levels of a tree.
 TOKENS, TREES, LEVELS = 128, 16, 10
 #: How far the share of equal minwise tokens may fall below the limit, over four standard deviations of it.
 SLACK = 0.15
@@ -120,6 +121,12 @@ def _branch(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "node", "tokens").mapInArrow(go, "doc_id long, node long")
 
 
+def trees_needed(depth: int, percent: int, recall: float) -> int:
+    """How many trees let a pair at the limit share a node of ``depth`` in one of them with probability ``recall``."""
+    together = (percent / 100) ** depth
+    return math.ceil(math.log(1 - recall) / math.log(1 - together)) if together < 1 else 1
+
+
 def _first_nodes(sets: DataFrame, trees: range) -> DataFrame:
     """Where documents go from the roots of ``trees``: ``doc_id, node``."""
     roots = F.explode(F.array(*(F.lit(tree).cast("long") for tree in trees)))
@@ -141,16 +148,17 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
     return dealt.select("doc_id", F.xxhash64("node", "block").alias("cell"), "leads")
 
 
-def _unsettled(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+def _unsettled(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Follow trees down from ``nodes`` to what is still to be compared.
 
     ``labels`` holds the ``component`` of each document.  A node whose
     documents are all connected is settled.  Any other one branches until few
     documents lie outside its largest component, its core.
 
-    Returns ``doc_id, component, node, core, n_core, n_others``.
+    Returns ``doc_id, component, node, core, n_core, n_others``, and the nodes
+    of each level that was reached.
     """
-    found, large = [], F.col("n_others") > SMALL_NODE
+    found, levels, large = [], [nodes], F.col("n_others") > SMALL_NODE
     for level in range(1, LEVELS + 1):
         members = nodes.join(labels, "doc_id")
         parts = members.groupBy("node", "component").count().groupBy("node")
@@ -168,7 +176,8 @@ def _unsettled(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFram
         found.append(members.where(~large))
         nodes = members.where(large).select("doc_id", "node").join(sets.select("doc_id", "tokens"), "doc_id")
         nodes = materialize(_branch(nodes), "path-nodes")
-    return reduce(DataFrame.unionByName, found)
+        levels.append(nodes)
+    return reduce(DataFrame.unionByName, found), levels
 
 
 def _cells(members: DataFrame) -> DataFrame:
@@ -334,7 +343,12 @@ def _link_candidates(candidates: DataFrame, docs: DataFrame, size: int, percent:
 
 
 def near_duplicates(
-    docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    size: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    recall: float = 0.99,
 ) -> DataFrame:
     """Group documents that are linked by similar sets of ``size``-word shingles.
 
@@ -344,7 +358,8 @@ def near_duplicates(
     its most similar ones; a second compares whatever is similar but still
     unconnected, so large groups of near copies never need all their pairs.  A
     pair at the limit shares a given node of depth d with probability
-    (percent/100)^d in each of the independent trees.
+    (percent/100)^d in each of the independent trees.  Documents in deep nodes
+    enter further trees until such a pair meets with probability ``recall``.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row;
     ``component_id`` is the smallest id that links lead to and ``kept`` marks
@@ -361,12 +376,23 @@ def near_duplicates(
     least = percent / 100 - SLACK
     near = _most_similar(_neighbours(nodes).join(sketches, "doc_id"), least)
     links = _confirm(materialize(near, "near-pairs"), texts, size, percent)
-    found = materialize(components(links), "components").withColumnRenamed("id", "doc_id")
-    labels = sets.select("doc_id").join(found, "doc_id", "left")
-    labels = materialize(labels.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
-    cells = _cells(_unsettled(nodes, sets, labels)).join(sketches, "doc_id")
-    more = _link_candidates(_candidates(cells, least), texts, size, percent, least)
-    found = components(links.unionByName(more))
+    trees, passed = TREES, []
+    while True:
+        found = components(links).withColumnRenamed("id", "doc_id")
+        labels = sets.select("doc_id").join(found, "doc_id", "left")
+        labels = materialize(labels.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
+        members, levels = _unsettled(nodes, sets, labels)
+        candidates = _candidates(_cells(members).join(sketches, "doc_id"), least)
+        links = links.unionByName(_link_candidates(candidates, texts, size, percent, least))
+        passed += enumerate(levels, 1)
+        deep = [at.select("doc_id") for depth, at in passed if trees_needed(depth, percent, recall) > trees]
+        if not deep:
+            break
+        # Whoever needs no more trees has met its partners in those that both were in.
+        again = sets.join(reduce(DataFrame.unionByName, deep).distinct(), "doc_id", "left_semi")
+        nodes = _first_nodes(again, range(trees + 1, trees + TREES + 1))
+        trees += TREES
+    found = components(links)
 
     classes = first.withColumnRenamed("doc_id", "id").join(found, "id", "left")
     classes = classes.select("set_hash", F.coalesce("component", "id").alias("component"))

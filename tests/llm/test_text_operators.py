@@ -191,6 +191,26 @@ def test_alike_texts_without_links_are_not_paired(spark, monkeypatch):
     assert max(copied) <= 2 * 16 * 2
 
 
+def test_pairs_at_the_limit_are_found_in_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 4)
+    monkeypatch.setattr(near_dedup, "LEADERS", 1)
+    dice, texts = random.Random(5), _near_copies(240, 200, 18, 5)
+    for k in range(60):
+        words = texts[k].split()
+        for i in dice.sample(range(200), 22):
+            words[i] = f"new{k}x{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _rows(near_duplicates(docs, size=1))
+    assert sum(found[240 + k].component_id == found[k].component_id for k in range(60)) >= 59
+
+
+def test_trees_needed_grow_with_depth():
+    for depth in range(1, 11):
+        trees = near_dedup.trees_needed(depth, 80, 0.99)
+        assert 1 - (1 - 0.8**depth) ** trees >= 0.99 > 1 - (1 - 0.8**depth) ** (trees - 1)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = components(chain.unionByName(spark.createDataFrame([(99, 98)], "a long, b long"))).collect()
