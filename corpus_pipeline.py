@@ -1,7 +1,8 @@
 """Turn raw documents into a tokenized training corpus, stage by stage.
 
 Each stage takes the documents that its predecessor kept and returns those it
-keeps; the last one returns token ids.  Stages are written as Parquet and read
+keeps; the last one returns token ids.  Rows are told apart by a key of their
+own, so null and repeated ids lose or save no document.  Stages are written as Parquet and read
 again, so a lost executor never repeats an earlier stage.
 """
 
@@ -19,29 +20,62 @@ from cinerank.llm.phrase_index import contamination
 from cinerank.llm.quality_model import quality_scores
 
 
+#: Tells rows apart from the first stage to the last, also where ids are null or repeated.
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add a unique ``ROW_KEY`` to every row, unless the rows have one.
+
+    The first row of each id has the id itself as its key, so that of equal
+    documents the one with the smallest id stays.  Other rows are numbered
+    once, in a written copy, and have keys above all ids.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    own = F.col("doc_id").cast("long")
+    ids = docs.select(own.alias("id")).groupBy("id").count()
+    if ids.where("id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(ROW_KEY, own)
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    last = rows.agg(F.max(own)).first()[0] or 0
+    if last >= 1 << 62:  # No room above the ids.
+        return rows.withColumnRenamed("_row", ROW_KEY)
+    firsts = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("_row").alias("_row")).select("_row")
+    others = rows.select("_row").join(firsts, "_row", "left_anti").withColumn(ROW_KEY, F.col("_row") + (last + 1))
+    return rows.join(others, "_row", "left").withColumn(ROW_KEY, F.coalesce(ROW_KEY, own)).drop("_row")
+
+
 def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose ids remain in ``decisions``."""
-    return docs.join(decisions.select("doc_id"), "doc_id", "left_semi")
+    """The rows whose keys remain in ``decisions``, there named ``doc_id``."""
+    return docs.join(decisions.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_semi")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects; it learns from the table ``labels``."""
-    return _only(docs, quality_scores(docs, read_text_table(spark, sf_dir, "labels")).where("predicted = 1"))
+    docs = with_row_keys(docs)
+    labels = read_text_table(spark, sf_dir, "labels").select("doc_id", "quality")
+    labels = labels.join(docs.select("doc_id", ROW_KEY), "doc_id").select(F.col(ROW_KEY).alias("doc_id"), "quality")
+    return _only(docs, quality_scores(docs, labels, id_col=ROW_KEY).where("predicted = 1"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    docs = with_row_keys(docs)
+    return _only(docs, exact_duplicates(docs, id_col=ROW_KEY).where("kept"))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    docs = with_row_keys(docs)
+    return _only(docs, near_duplicates(docs, id_col=ROW_KEY).where("kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the table ``benchmark``."""
-    return _only(docs, contamination(docs, read_text_table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
+    docs = with_row_keys(docs)
+    found = contamination(docs, read_text_table(spark, sf_dir, "benchmark"), id_col=ROW_KEY)
+    return _only(docs, found.where("NOT contaminated"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
