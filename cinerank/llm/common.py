@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinerank.storage import materialize, new_work_dir
 
-__all__ = ["WHITE_SPACE", "ascii_lower", "id_and_text", "materialize", "new_work_dir", "read_text_table"]
+__all__ = ["WHITE_SPACE", "ascii_lower", "id_and_text", "materialize", "new_work_dir", "read_text_table", "remove_written"]
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -34,3 +34,9 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other letter as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run got from :func:`new_work_dir` and needs no more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -15,8 +15,11 @@ from cinerank.llm.near_dedup import near_duplicates
 from cinerank.llm.phrase_index import contamination
 from cinerank.llm.quality_model import quality_scores
 from cinerank.llm.repeated_spans import remove_repeated_spans
+from cinerank.llm.sentence_pieces import encode_pieces, piece_digests
 from cinerank.llm.sequence_files import read_sequences, sequence_folder, write_sequences
 from cinerank.llm.token_counts import count_tokens
+from cinerank.llm.vector_codes import code_table, compress_vectors
+from cinerank.llm.whitening import whiten
 
 
 def tokenizer_path(name: str) -> str:
@@ -80,3 +83,20 @@ def repeated_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of all documents without 50-byte strings of earlier ones, the texts as digests."""
     kept = remove_repeated_spans(read_text_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sentence_pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents and the texts decoded from them, as digests."""
+    docs = read_text_table(spark, tables_dir, "documents")
+    return piece_digests(encode_pieces(docs, tokenizer_path("piece_bpe_32k.model")))
+
+
+def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 16 largest components; ``deviation`` is null where it exceeds a long integer."""
+    whitened = whiten(read_text_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as four bytes each, with what that loses."""
+    return code_table(*compress_vectors(read_text_table(spark, tables_dir, "embeddings")))

@@ -23,7 +23,7 @@ SLICE_BYTES = 4 << 20
 MEMO_WORDS = 500_000
 
 #: White space as Unicode and Python see it, for RE2.
-_SPACE = r"\x09-\x0d\x1c-\x20\x{85}\p{Z}"
+WHITE_SPACE_CLASS = r"\x09-\x0d\x1c-\x20\x{85}\p{Z}"
 
 
 def text_slices(
@@ -42,21 +42,22 @@ def text_slices(
             start = stop
 
 
-def cut_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+def cut_words(texts: pa.Array, blank: str = WHITE_SPACE_CLASS) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Cut texts into words: the word number of every cut, the distinct words, and each text's bounds.
 
     Where white space stands alone, every space and line feed begins a word.
-    Texts with a run of white space are only cut before the run.
+    Texts with a run of white space are only cut before the run.  ``blank``
+    names the characters, for a regular expression, behind which no cut is safe.
     """
     texts = texts.cast(pa.large_string())
     mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py())
     cut = pc.replace_substring(pc.replace_substring(texts, " ", f"{mark} "), "\n", f"{mark}\n")
-    runs = pc.match_substring_regex(texts, f"[{_SPACE}][{_SPACE}]")
+    runs = pc.match_substring_regex(texts, f"[{blank}][{blank}]")
     if pc.any(runs).as_py():
         rest = texts.filter(runs)
         # A one-letter word ends one match and would start the next, hence the second pass.
         for _ in range(2):
-            rest = pc.replace_substring_regex(rest, f"([^{_SPACE}{mark}])([ \\n])", rf"\1{mark}\2")
+            rest = pc.replace_substring_regex(rest, f"([^{blank}{mark}])([ \\n])", rf"\1{mark}\2")
         cut = pc.replace_with_mask(cut, runs, rest)
     parts = pc.split_pattern(cut, mark)
     coded = parts.flatten().dictionary_encode()
