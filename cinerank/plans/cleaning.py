@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import cleaning, history, quality
+from cinerank.operators import cleaning, features, history, quality
 from cinerank.plans.common import current_ratings_of, write_table
 from cinerank.sources.tables import read_movies, read_rating_csv_lines, read_rating_events
+from cinerank.storage import materialize
 
 
 def current_ratings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,3 +60,9 @@ def merge_rating_sources_job(spark: SparkSession, tables_dir: str, out_dir: str
         read_rating_events(spark, tables_dir), read_movies(spark, tables_dir), read_rating_csv_lines(spark, tables_dir)
     )
     return write_table(merged, "merged_ratings", out_dir, ["user_id", "item_id"])
+
+
+def point_in_time_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every rating with what was known about its user and its movie just before it."""
+    periods = materialize(history.rating_history(read_rating_events(spark, tables_dir), read_movies(spark, tables_dir)), "history")
+    return write_table(features.point_in_time_features(periods), "point_in_time_features", out_dir, ["event_id"])

@@ -85,6 +85,26 @@ active AS (SELECT DISTINCT user_id, date_trunc('month', received_at AT TIME ZONE
 cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id)""",
 )
 
+POINT_IN_TIME_FEATURES_SQL = cte_sql(
+    ["classified_events"],
+    """
+SELECT h.event_id, h.user_id, h.item_id, h.rating, h.valid_from AS rated_at, u.n, u.mean, i.n, i.mean
+FROM history h
+JOIN (SELECT a.event_id, count(b.event_id) AS n, avg(b.rating) AS mean FROM history a LEFT JOIN history b
+      ON a.user_id = b.user_id AND b.valid_from < a.valid_from AND coalesce(b.valid_to >= a.valid_from, TRUE)
+      GROUP BY a.event_id) u USING (event_id)
+JOIN (SELECT a.event_id, count(b.event_id) AS n, avg(b.rating) AS mean FROM history a LEFT JOIN history b
+      ON a.item_id = b.item_id AND b.valid_from < a.valid_from AND coalesce(b.valid_to >= a.valid_from, TRUE)
+      GROUP BY a.event_id) i USING (event_id)""",
+    extra=_FIRST_VALID.format(only="")
+    + f""",
+history AS (
+  SELECT user_id, movie_id AS item_id, rating::DOUBLE AS rating, event_id, rated_at AS valid_from, valid_to FROM (
+    SELECT *, lead(rated_at) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at, event_id) AS valid_to FROM first_valid
+  ) WHERE {_RATE} AND valid_to IS DISTINCT FROM rated_at
+)""",
+)
+
 REFERENCE_SQL = {
     "current_ratings": CURRENT_RATINGS_SQL,
     "quarantine_rating_events": QUARANTINE_RATING_EVENTS_SQL,
@@ -93,4 +113,5 @@ REFERENCE_SQL = {
     "late_event_summary": LATE_EVENT_SUMMARY_SQL,
     "rating_history": RATING_HISTORY_SQL,
     "rater_retention": RATER_RETENTION_SQL,
+    "point_in_time_features": POINT_IN_TIME_FEATURES_SQL,
 }

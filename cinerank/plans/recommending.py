@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import recommend, unseen
+from cinerank.operators import recommend, similar, unseen
 from cinerank.operators.model import RECOMMENDING_PARAMS
 from cinerank.plans.common import current_ratings_of, ratings_of, targets_of, train_test_of, write_table
 from cinerank.plans.context import table_set
@@ -89,6 +89,11 @@ def novelty_comparison_job(spark: SparkSession, tables_dir: str, k: int = LIST_L
     return recommend.novelty_comparison(flat, ratings_of(spark, tables_dir), targets_of(spark, tables_dir), k)
 
 
+def similar_movies_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """For every movie the ``k`` movies most often liked by the same people."""
+    return similar.similar_movies(ratings_of(spark, tables_dir), k)
+
+
 # ALS recommendations.
 
 

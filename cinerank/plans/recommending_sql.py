@@ -84,6 +84,22 @@ FROM (
 ) GROUP BY list_name""",
 )
 
+SIMILAR_MOVIES_SQL = cte_sql(
+    ["ratings"],
+    """
+SELECT item_id, position::INTEGER AS position, similar_item_id, common_users, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS position FROM (
+    SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common_users,
+           round(count(*) / sqrt(any_value(a.fans) * any_value(b.fans)), 6) AS similarity
+    FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+  )
+) WHERE position <= 10""",
+    extra="""likes AS (
+  SELECT user_id, item_id, count(*) OVER (PARTITION BY item_id) AS fans FROM ratings
+  WHERE rating >= 3 AND item_id IN (SELECT item_id FROM ratings GROUP BY item_id HAVING count(*) >= 10)
+)""",
+)
+
 REFERENCE_SQL = {
     "user_subset": USER_SUBSET_SQL,
     "user_history": USER_HISTORY_SQL,
@@ -98,4 +114,5 @@ REFERENCE_SQL = {
     "rating_alignment": RATING_ALIGNMENT_SQL,
     "novelty_comparison": NOVELTY_COMPARISON_SQL,
     "served_list_quality": SERVED_LIST_QUALITY_SQL,
+    "similar_movies": SIMILAR_MOVIES_SQL,
 }
