@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.joins import broadcast_if_small
+from cinerank.operators.topk import best_items
 
 # Target-user sets at most this large are broadcast into joins.
 USER_BROADCAST_ROWS = 5_000_000
@@ -81,44 +82,27 @@ def ranked_list(entries: Column) -> Column:
     )
 
 
-def _normalize_mllib_lists(recs: DataFrame) -> DataFrame:
-    entries = F.transform(
-        "recommendations",
-        lambda e: F.struct(
-            e["item_id"].cast("bigint").alias("item_id"), e["rating"].cast("double").alias("score")
-        ),
-    )
-    return recs.select(F.col("user_id").cast("bigint").alias("user_id"), ranked_list(entries).alias("recommendations"))
+def item_vectors(model: ALSModel) -> DataFrame:
+    """``item_id, features`` of the model's items."""
+    return model.itemFactors.select(F.col("id").alias("item_id"), "features")
+
+
+def lists_of_lengths(model: ALSModel, users: DataFrame) -> DataFrame:
+    """The best items of each row of ``user_id, length``; users unknown to the model get no row."""
+    factors = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    return best_items(factors.join(users, "user_id"), item_vectors(model))
 
 
 def recommend_for_users(model: ALSModel, users: DataFrame | None, k: int = 10) -> DataFrame:
     """Top ``k`` items per user by factor dot product, rated items included.
 
-    Users unknown to the model get no row.  Scoring uses MLlib's blocked
-    top-k (factor blocks crossed block by block, never a row-level users x
-    items join).  ``users=None`` recommends for every user of the model.
-    Items with equal factors score alike for everyone; the lower ids go first.
+    Users unknown to the model get no row.  ``users=None`` recommends for
+    every user of the model.  Items with equal factors score alike for
+    everyone; the lower ids go first.
     """
-    k = min(k, model.itemFactors.count())
     if users is None:
-        recs = model.recommendForAllUsers(k)
-    else:
-        recs = model.recommendForUserSubset(users.select(F.col("user_id")).distinct(), k)
-    return _lowest_ids_first(_normalize_mllib_lists(recs), model, k)
-
-
-def _lowest_ids_first(recs: DataFrame, model: ALSModel, k: int) -> DataFrame:
-    """Let an item stand for all items of equal factors, then cut the lists to ``k`` again.
-
-    MLlib keeps any of several equal items at the end of a list.
-    """
-    item = F.col("id").cast("bigint")
-    equal = model.itemFactors.groupBy("features").agg(F.slice(F.array_sort(F.collect_list(item)), 1, k).alias("ids"))
-    twins = model.itemFactors.select(item.alias("item_id"), "features").join(equal, "features").select("item_id", "ids")
-    entries = recs.select("user_id", F.inline("recommendations")).join(twins, "item_id")
-    entries = entries.select("user_id", "score", F.explode("ids").alias("item_id")).distinct()
-    lists = entries.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "score")).alias("all"))
-    return lists.select("user_id", F.slice(ranked_list(F.col("all")), 1, k).alias("recommendations"))
+        users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"))
+    return lists_of_lengths(model, users.select("user_id").distinct().withColumn("length", F.lit(k)))
 
 
 def flatten_recommendations(recs: DataFrame) -> DataFrame:
@@ -276,10 +260,7 @@ def serve_requests(model: ALSModel, requests: DataFrame, default_k: int = 10) ->
 
     ``k`` is ``num_recs`` (``default_k`` when null); requests with ``k <= 0``
     or for users unknown to the model get no rows.  Each user is scored once,
-    for the longest list its own requests ask for, rounded up to a power of
-    two: users are grouped by that length, so a handful of blocked top-k runs
-    (one per distinct rounded length) serve every request, and no user is
-    scored for more than twice its longest list.
+    for the longest list its own requests ask for.
     """
     wanted = requests.where(F.col("user_id").isNotNull()).select(
         "request_id",
@@ -287,29 +268,9 @@ def serve_requests(model: ALSModel, requests: DataFrame, default_k: int = 10) ->
         clean_list_name(F.col("list_name")).alias("list_name"),
         F.coalesce(F.col("num_recs"), F.lit(default_k)).alias("k"),
     ).where(F.col("k") > 0)
-    longest = F.least(F.max("k"), F.lit(model.itemFactors.count()))
-    per_user = wanted.groupBy("user_id").agg(F.pow(F.lit(2), F.ceil(F.log2(longest))).cast("int").alias("_len"))
-    lengths = sorted(r["_len"] for r in per_user.select("_len").distinct().collect())
-    parts = [
-        flatten_recommendations(
-            recommend_for_users(model, per_user.where(F.col("_len") == n).select("user_id"), n)
-        )
-        for n in lengths
-    ]
-    if not parts:
-        return wanted.select(
-            "request_id",
-            "user_id",
-            "list_name",
-            F.lit(None).cast("int").alias("position"),
-            F.lit(None).cast("bigint").alias("item_id"),
-            F.lit(None).cast("double").alias("score"),
-        ).limit(0)
-    flat = parts[0]
-    for p in parts[1:]:
-        flat = flat.unionByName(p)
+    lists = lists_of_lengths(model, wanted.groupBy("user_id").agg(F.max("k").alias("length")))
     return (
-        wanted.join(flat, "user_id")
+        wanted.join(flatten_recommendations(lists), "user_id")
         .where(F.col("position") <= F.col("k"))
         .select("request_id", "user_id", "list_name", "position", "item_id", "score")
     )

@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import recommend, similar, unseen
+from cinerank.operators import newcomers, recommend, similar, topk, unseen, varied
+from cinerank.operators.catalogue import movie_genres
 from cinerank.operators.model import RECOMMENDING_PARAMS
 from cinerank.plans.common import current_ratings_of, ratings_of, targets_of, train_test_of, write_table
 from cinerank.plans.context import table_set
 from cinerank.plans.tuning import winning_params_of
-from cinerank.sources.tables import read_rec_requests, read_table
+from cinerank.sources.tables import read_movies, read_rec_requests, read_table
+from cinerank.storage import new_work_dir
 
 LIST_LENGTH = 10
 
@@ -162,3 +164,23 @@ def served_list_quality_job(spark: SparkSession, tables_dir: str, k: int = LIST_
     impressions, clicks = (read_table(spark, tables_dir, name) for name in ("rec_impressions", "rec_clicks"))
     ratings = current_ratings_of(spark, tables_dir)
     return unseen.served_list_quality(read_rec_requests(spark, tables_dir), impressions, clicks, ratings, k)
+
+
+def new_user_recommendations_job(
+    spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH, out_dir: str | None = None
+) -> DataFrame:
+    """Top-k lists for users outside the training side; item vectors and theirs are written beside the lists."""
+    train, _ = train_test_of(spark, tables_dir)
+    base = out_dir or new_work_dir(spark, "new_user_recommendations")
+    vectors = recommend.item_vectors(recommending_model(spark, tables_dir))
+    items = write_table(vectors, "item_vectors", f"{base}/item_vectors")
+    ratings = newcomers.users_outside(ratings_of(spark, tables_dir), train)
+    users = write_table(newcomers.fold_in(ratings, items, RECOMMENDING_PARAMS.reg_param), "user_vectors", f"{base}/user_vectors")
+    lists = topk.best_items(users.withColumn("length", F.lit(k)), items)
+    return write_table(recommend.flatten_recommendations(lists), "lists", f"{base}/lists", ["user_id", "position"])
+
+
+def varied_recommendations_job(spark: SparkSession, tables_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Top-k lists for every requested user that trade a little predicted score for more genres."""
+    fitted = recommending_model(spark, tables_dir)
+    return varied.varied_recommendations(fitted, targets_of(spark, tables_dir), movie_genres(read_movies(spark, tables_dir)), k)
