@@ -78,7 +78,8 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def _classification_cols() -> list[Column]:
+def classification_columns() -> list[Column]:
+    """precision, recall and f1 from columns tp, fp and fn."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
@@ -88,13 +89,13 @@ def _classification_cols() -> list[Column]:
 
 def classification_metrics(predictions: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Pooled precision, recall and F1; each 0 when its denominator is 0."""
-    return confusion_counts(predictions, threshold).select(*_classification_cols())
+    return confusion_counts(predictions, threshold).select(*classification_columns())
 
 
 def metrics_summary(predictions: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Six rows ``metric, value, metric_type`` from a single aggregate."""
     wide = usable_predictions(predictions).agg(*_regression_aggs(), *_confusion_aggs(threshold))
-    wide = wide.select("*", F.sqrt("mse").alias("rmse"), *_classification_cols())
+    wide = wide.select("*", F.sqrt("mse").alias("rmse"), *classification_columns())
     rows = [
         ("MSE", "mse", REGRESSION),
         ("RMSE", "rmse", REGRESSION),

@@ -12,13 +12,8 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.joins import broadcast_if_small
 from cinerank.operators.topk import best_items
 
-# Target-user sets at most this large are broadcast into joins.
-USER_BROADCAST_ROWS = 5_000_000
-
-
 def users_from_ids(spark, user_ids) -> DataFrame:
     """A target-user relation from a list of ids chosen by hand (one frame for all of them)."""
     return spark.createDataFrame([(int(u),) for u in dict.fromkeys(user_ids)], "user_id bigint")
@@ -29,14 +24,10 @@ def user_subset(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
-def _targets(users: DataFrame) -> DataFrame:
-    return broadcast_if_small(users.select("user_id").distinct(), USER_BROADCAST_ROWS)
-
-
 def user_history(ratings: DataFrame, users: DataFrame | None) -> DataFrame:
     """All ratings of the target users (everyone when ``users`` is None)."""
     hist = ratings.select("user_id", "item_id", "rating")
-    return hist if users is None else hist.join(_targets(users), "user_id", "left_semi")
+    return hist if users is None else hist.join(users.select("user_id"), "user_id", "left_semi")
 
 
 def user_profiles(ratings: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -230,7 +221,7 @@ def target_user_coverage(requests: DataFrame, ratings: DataFrame, train: DataFra
         F.count(F.lit(1)).alias("num_requests")
     )
     counts = user_history(ratings, req).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    trained = train.join(_targets(req), "user_id", "left_semi").select("user_id").distinct()
+    trained = train.join(req.select("user_id"), "user_id", "left_semi").select("user_id").distinct()
     trained = trained.withColumn("in_training", F.lit(True))
     out = (
         req.join(counts, "user_id", "left")
@@ -302,7 +293,7 @@ def bias_baseline_recommendations(train: DataFrame, users: DataFrame, k: int = 1
         .collect()
     )
     user_means = (
-        train.join(_targets(users), "user_id", "left_semi")
+        train.join(users.select("user_id"), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.avg("rating").alias("_u"))
     )

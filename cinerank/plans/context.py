@@ -7,8 +7,8 @@ checkpoint folder (cutting the lineage back to the raw log, and surviving
 executor loss), and hands the written table to every later job of the session
 that reads the same folder.
 
-Tables are kept for one state of the input files, told by their paths, sizes
-and times; when new data lands, the next job builds them again.
+Tables are kept for one state of the input files, told by their number, size
+and time; when new data lands, the next job builds them again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import threading
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerank.operators import model as als
 from cinerank.operators.cleaning import current_ratings
@@ -106,10 +105,15 @@ class TableSet:
 
 
 def input_state(spark: SparkSession, tables_dir: str) -> object:
-    """A fingerprint of the input files' paths, sizes and times; their content is not read."""
-    paths = [table_path(tables_dir, name) for name in ("rating_events", "movies", "rec_requests")]
-    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
-    return files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    """A fingerprint of the input tables: number, total size and last change of their files, without reading any."""
+    hadoop, settings = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in ("rating_events", "movies", "rec_requests"):
+        path = hadoop.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(settings)
+        summary = files.getContentSummary(path)
+        state.append((summary.getFileCount(), summary.getLength(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)
 
 
 def table_set(spark: SparkSession, tables_dir: str) -> TableSet:

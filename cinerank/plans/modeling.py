@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.operators import evaluation, model, splits
+from cinerank.operators import backtest, evaluation, intervals, model, splits
 from cinerank.operators.model import EVALUATION_PARAMS, AlsParams
-from cinerank.plans.common import SPLIT_SEED, split_of, train_test_of, write_table
+from cinerank.plans.common import SPLIT_SEED, current_ratings_of, split_of, train_test_of, write_table
 from cinerank.plans.context import table_set
+from cinerank.sources.tables import read_movies, read_rating_events
 from cinerank.storage import materialize, new_work_dir
 
 SPLIT_FRACTIONS = ((0.7, "70/30"), (0.8, "80/20"))
@@ -188,6 +189,23 @@ def error_metrics_report_job(
     return write_table(evaluation.metrics_summary(preds, threshold), "metrics", f"{base}/metrics")
 
 
+def metric_intervals_job(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The six metrics of the factor model and of the mean baseline, each with a 95% interval."""
+    fitted, train, test = fit_evaluation_model(spark, tables_dir)
+    methods = {"model": model.predict_ratings(fitted, test), "baseline": model.bias_baseline_predictions(train, test)}
+    found = [
+        intervals.metric_intervals(materialize(predictions, "predictions"), threshold).select(F.lit(name).alias("method"), "*")
+        for name, predictions in methods.items()
+    ]
+    return found[0].unionByName(found[1])
+
+
+def temporal_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the evaluation model in every quarter, fitted on what had been received before it."""
+    deliveries = backtest.first_deliveries(read_rating_events(spark, tables_dir), read_movies(spark, tables_dir))
+    return backtest.temporal_backtest(current_ratings_of(spark, tables_dir), deliveries)
+
+
 TRACE_SCHEMA = T.StructType(
     [
         T.StructField("iteration", T.IntegerType()),
