@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import approx, catalogue, profiling, reports
+from cinerank.operators import approx, catalogue, profiling, reports, rings, windows
 from cinerank.plans.common import current_ratings_of, ratings_of, write_table
-from cinerank.sources.tables import read_movies
+from cinerank.sources.tables import read_movies, read_rating_events
 from cinerank.storage import new_work_dir
 
 
@@ -141,3 +141,14 @@ def user_genre_affinity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_year_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings and mean rating by release decade of the rated movies."""
     return catalogue.release_year_profile(ratings_of(spark, tables_dir), read_movies(spark, tables_dir))
+
+
+def rating_rings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that rate the same movies almost identically."""
+    return rings.rating_rings(ratings_of(spark, tables_dir))
+
+
+def active_rater_windows_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raters and rated movies of the last 1, 7 and 28 days, for every day, from written daily summaries."""
+    summaries = windows.daily_summaries(read_rating_events(spark, tables_dir), read_movies(spark, tables_dir))
+    return windows.active_windows(write_table(summaries, "daily_summaries", out_dir))

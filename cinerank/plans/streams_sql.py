@@ -22,8 +22,17 @@ WHERE rn = 1
 GROUP BY 1, 2""",
 )
 
+CLICK_ATTRIBUTION_SQL = """
+SELECT click_id, impression_id, request_id, movie_id, position, shown_at, clicked_at FROM (
+  SELECT c.click_id, s.*, c.clicked_at,
+         row_number() OVER (PARTITION BY c.click_id ORDER BY s.shown_at DESC, s.position, s.impression_id) AS place
+  FROM (SELECT DISTINCT * FROM rec_clicks) c JOIN rec_impressions s USING (request_id, movie_id)
+  WHERE s.shown_at BETWEEN c.clicked_at - INTERVAL 24 HOURS AND c.clicked_at
+) WHERE place = 1"""
+
 REFERENCE_SQL = {
     "ingest_rating_stream": CURRENT_RATINGS_SQL,
     "item_rating_stats_stream": ITEM_RATING_STATS_SQL,
     "daily_rating_counts_stream": DAILY_RATING_COUNTS_SQL,
+    "click_attribution_stream": CLICK_ATTRIBUTION_SQL,
 }
