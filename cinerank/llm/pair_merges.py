@@ -80,27 +80,31 @@ class PairMerges:
         order = np.argsort(first)
         return piece[order], first[order]
 
-    def merge_long(self, text: str) -> list[int]:
-        """Where the pieces of one word begin; the time grows little faster than its length."""
-        # The piece that begins at i ends at ends[i]; the one before it begins at before[i].
-        ends, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
-        waiting: list[tuple[int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            place = self.places.get(text[left : ends[right]])
-            if place is not None:
-                heappush(waiting, (place, left, right, ends[right]))
-
-        for i in range(len(text) - 1):
-            offer(i, i + 1)
-        while waiting:
-            _, left, right, end = heappop(waiting)
-            if ends[left] != right or ends[right] != end:
-                continue  # One of the two has been joined with something else.
-            ends[left], ends[right] = end, 0
-            if end < len(text):
-                before[end] = left
-                offer(left, end)
-            if left:
-                offer(before[left], left)
-        return [i for i, end in enumerate(ends) if end]
+
+def merge_long(text: str, places: dict[str, int]) -> list[int]:
+    """Where the pieces of one word begin; the time grows little faster than its length.
+
+    ``places`` ranks the pieces, the first to be joined lowest.
+    """
+    # The piece that begins at i ends at ends[i]; the one before it begins at before[i].
+    ends, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+    waiting: list[tuple[int, int, int, int]] = []
+
+    def offer(left: int, right: int) -> None:
+        place = places.get(text[left : ends[right]])
+        if place is not None:
+            heappush(waiting, (place, left, right, ends[right]))
+
+    for i in range(len(text) - 1):
+        offer(i, i + 1)
+    while waiting:
+        _, left, right, end = heappop(waiting)
+        if ends[left] != right or ends[right] != end:
+            continue  # One of the two has been joined with something else.
+        ends[left], ends[right] = end, 0
+        if end < len(text):
+            before[end] = left
+            offer(left, end)
+        if left:
+            offer(before[left], left)
+    return [i for i, end in enumerate(ends) if end]

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cinerank.llm.pair_merges import SHORT_WORD, PairMerges
+from cinerank.llm.pair_merges import SHORT_WORD, PairMerges, merge_long
 
 #: Stands for a space inside pieces.
 BLANK = "▁"
@@ -204,7 +204,7 @@ class PieceModel:
             parts, begins = [], np.cumsum(sizes) - sizes
             for i in np.flatnonzero(long):
                 text = points[begins[i] : begins[i] + sizes[i]].astype("<u4").tobytes().decode("utf-32-le")
-                cuts = self.merges.merge_long(text)
+                cuts = merge_long(text, self.merges.places)
                 numbers = [self.ids.get(text[a:b], len(self.kinds)) for a, b in zip(cuts, [*cuts[1:], None], strict=True)]
                 parts.append((np.array(numbers), np.array(cuts) + begins[i]))
             pieces = np.concatenate([pieces, *(p for p, _ in parts)])

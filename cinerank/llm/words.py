@@ -13,6 +13,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ def cut_words(texts: pa.Array, blank: str = WHITE_SPACE_CLASS) -> tuple[np.ndarr
     return coded.indices.to_numpy(), coded.dictionary.to_pylist(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
 
 
+class Words(Protocol):
+    """Anything that gives the token ids of distinct words."""
+
+    def look_up(self, words: list[str]) -> list[bytes]: ...
+
+
 class WordMemo:
     """Token ids of words as packed 32-bit integers, remembered up to ``MEMO_WORDS`` words.
 
@@ -93,7 +100,7 @@ def count_texts(texts: pa.Array, memo: WordMemo) -> np.ndarray:
     return ends[bounds[1:]] - ends[bounds[:-1]]
 
 
-def encode_texts(texts: pa.Array, memo: WordMemo) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, memo: Words) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and the bounds of each text among them."""
     codes, words, bounds = cut_words(texts)
     ids = memo.look_up(words)

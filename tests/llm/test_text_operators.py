@@ -86,6 +86,22 @@ def test_byte_bpe_matches_library_and_decodes(docs, plain, tokenizers):
         assert bytes(row.decoded).decode() == plain[i]
 
 
+def test_byte_bpe_of_long_words_takes_little_time(spark, tokenizers):
+    import tiktoken
+
+    path = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    library = tiktoken.Encoding("own", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+    dice = random.Random(9)
+    words = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (255, 256, 257, 100_000)] + ["\u00e9" * 200]
+    table = spark.createDataFrame([(i, w) for i, w in enumerate(words * 2)], "doc_id long, text string")
+    rows = encode_and_decode(table, path).collect()  # Repeated rows give repeated rows.
+    assert len(rows) == 2 * len(words)
+    for row in rows:
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(words[row.doc_id % len(words)])
+
+
 def test_token_counts_also_in_chunks(docs, plain, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = load_tokenizer(path)
