@@ -20,62 +20,73 @@ from cinerank.llm.phrase_index import contamination
 from cinerank.llm.quality_model import quality_scores
 
 
-#: Tells rows apart from the first stage to the last, also where ids are null or repeated.
-ROW_KEY = "_row_key"
+#: The key that tells rows apart from the first stage to the last is marked with this in the schema, which Parquet keeps.
+KEY_MARK = {"tells_rows_apart": True}
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Add a unique ``ROW_KEY`` to every row, unless the rows have one.
+def row_key(docs: DataFrame) -> str | None:
+    """The name of the column that tells rows apart, if the rows have one."""
+    return next((field.name for field in docs.schema.fields if field.metadata == KEY_MARK), None)
+
+
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a unique key, and the name of its column, which is none of the table's own.
 
     The first row of each id has the id itself as its key, so that of equal
     documents the one with the smallest id stays.  Other rows are numbered
-    once, in a written copy, and have keys above all ids.
+    once, in a written copy, and have keys above all ids.  Rows that have such
+    a key already keep it.
     """
-    if ROW_KEY in docs.columns:
-        return docs
+    key = row_key(docs)
+    if key:
+        return docs, key
+    taken = {name.lower() for name in docs.columns}
+    key, number = (next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n not in taken) for name in ("row_key", "row_number"))
     own = F.col("doc_id").cast("long")
     ids = docs.select(own.alias("id")).groupBy("id").count()
     if ids.where("id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn(ROW_KEY, own)
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+        return docs.select("*", own.alias(key, metadata=KEY_MARK)), key
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
     last = rows.agg(F.max(own)).first()[0] or 0
-    if last >= 1 << 62:  # No room above the ids.
-        return rows.withColumnRenamed("_row", ROW_KEY)
-    firsts = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("_row").alias("_row")).select("_row")
-    others = rows.select("_row").join(firsts, "_row", "left_anti").withColumn(ROW_KEY, F.col("_row") + (last + 1))
-    return rows.join(others, "_row", "left").withColumn(ROW_KEY, F.coalesce(ROW_KEY, own)).drop("_row")
+    value = F.col(number)
+    if last < 1 << 62:  # There is room above the ids.
+        firsts = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(number).alias(number)).select(number)
+        others = rows.select(number).join(firsts, number, "left_anti").withColumn(key, F.col(number) + (last + 1))
+        rows = rows.join(others, number, "left")
+        value = F.coalesce(key, own)
+    return rows.select(*(F.col(f"`{name}`") for name in docs.columns), value.alias(key, metadata=KEY_MARK)), key
 
 
-def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def _only(docs: DataFrame, key: str, decisions: DataFrame) -> DataFrame:
     """The rows whose keys remain in ``decisions``, there named ``doc_id``."""
-    return docs.join(decisions.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_semi")
+    return docs.join(decisions.select(F.col("doc_id").alias(key)), key, "left_semi")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects; it learns from the table ``labels``."""
-    docs = with_row_keys(docs)
+    docs, key = with_row_keys(docs)
     labels = read_text_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    labels = labels.join(docs.select("doc_id", ROW_KEY), "doc_id").select(F.col(ROW_KEY).alias("doc_id"), "quality")
-    return _only(docs, quality_scores(docs, labels, id_col=ROW_KEY).where("predicted = 1"))
+    labels = labels.join(docs.select("doc_id", F.col(key).alias("key")), "doc_id").select(F.col("key").alias("doc_id"), "quality")
+    return _only(docs, key, quality_scores(docs, labels, id_col=key).where("predicted = 1"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    docs = with_row_keys(docs)
-    return _only(docs, exact_duplicates(docs, id_col=ROW_KEY).where("kept"))
+    docs, key = with_row_keys(docs)
+    return _only(docs, key, exact_duplicates(docs, id_col=key).where("kept"))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    docs = with_row_keys(docs)
-    return _only(docs, near_duplicates(docs, id_col=ROW_KEY).where("kept"))
+    docs, key = with_row_keys(docs)
+    return _only(docs, key, near_duplicates(docs, id_col=key).where("kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the table ``benchmark``."""
-    docs = with_row_keys(docs)
-    found = contamination(docs, read_text_table(spark, sf_dir, "benchmark"), id_col=ROW_KEY)
-    return _only(docs, found.where("NOT contaminated"))
+    docs, key = with_row_keys(docs)
+    found = contamination(docs, read_text_table(spark, sf_dir, "benchmark"), id_col=key)
+    return _only(docs, key, found.where("NOT contaminated"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
