@@ -27,15 +27,42 @@ _BYTE_ORDER_MARK = "\ufeff"
 HEADER_BROADCAST_ROWS = 5_000_000
 
 
+def _typed(user_col: str, item_col: str, rating_col: str) -> list[Column]:
+    columns = ((user_col, "bigint", "user_id"), (item_col, "bigint", "item_id"), (rating_col, "double", "rating"))
+    return [F.col(name).try_cast(kind).alias(alias) for name, kind, alias in columns]
+
+
+def _readable(user_col: str, item_col: str, rating_col: str) -> Column:
+    user, item, rating = _typed(user_col, item_col, rating_col)
+    return user.isNotNull() & item.isNotNull() & rating.isNotNull()
+
+
 def select_ratings(
     df: DataFrame, user_col: str = "userId", item_col: str = "movieId", rating_col: str = "rating"
 ) -> DataFrame:
-    """Project any ratings-shaped frame to ``user_id bigint, item_id bigint, rating double`` by column name."""
-    return df.select(
-        F.col(user_col).cast("bigint").alias("user_id"),
-        F.col(item_col).cast("bigint").alias("item_id"),
-        F.col(rating_col).cast("double").alias("rating"),
-    )
+    """Project any ratings-shaped frame to ``user_id bigint, item_id bigint, rating double`` by column name.
+
+    Rows without a number in one of the columns are left out; :func:`unreadable_ratings` gives those.
+    """
+    names = (user_col, item_col, rating_col)
+    return df.where(_readable(*names)).select(*_typed(*names))
+
+
+def unreadable_ratings(
+    df: DataFrame, user_col: str = "userId", item_col: str = "movieId", rating_col: str = "rating"
+) -> DataFrame:
+    """The rows that :func:`select_ratings` leaves out, as they are, to be stored and looked at."""
+    return df.where(~_readable(user_col, item_col, rating_col))
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header, every column as a string; no inference pass runs.
+
+    All files of ``path`` must have the same header: one with another column
+    order fails the read instead of swapping ids, and is to be read by a call
+    of its own.
+    """
+    return spark.read.options(header=True, inferSchema=False, enforceSchema=False).csv(path)
 
 
 def read_ratings_csv(
@@ -45,15 +72,8 @@ def read_ratings_csv(
     item_col: str = "movieId",
     rating_col: str = "rating",
 ) -> DataFrame:
-    """Ratings from CSV files with a header, as ``user_id, item_id, rating``.
-
-    Every column is read as a string and cast by its header name; no inference
-    pass runs.  All files of ``path`` must have the same header: one with
-    another column order fails the read instead of swapping ids, and is to be
-    read by a call of its own.
-    """
-    raw = spark.read.options(header=True, inferSchema=False, enforceSchema=False).csv(path)
-    return select_ratings(raw, user_col, item_col, rating_col)
+    """Ratings from CSV files with a header, as ``user_id, item_id, rating``, bound by header name."""
+    return select_ratings(read_raw_csv(spark, path), user_col, item_col, rating_col)
 
 
 def strip_line_end(line: Column) -> Column:
@@ -125,7 +145,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("header_ok").isNull(), F.lit("missing_header"))
         .when(~F.col("header_ok"), F.lit("bad_header"))
-        .when(F.col("_text") == "", F.lit("empty"))
+        .when(F.trim("_text") == "", F.lit("empty"))
         .when(F.col("_text").startswith("#"), F.lit("comment"))
         .when(F.size("_f") != 3, F.lit("field_count"))
         .when(~all_ints, F.lit("not_integer"))

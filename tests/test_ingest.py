@@ -76,3 +76,17 @@ def test_read_whole_csv_files_by_header(spark, tmp_out):
         fh.write("movieId,rating,userId\r\n1,5,10\r\n2,3,11")
     out = {(r.user_id, r.item_id): r.rating for r in csv_files.read_ratings_csv(spark, path).collect()}
     assert out == {(10, 1): 5.0, (11, 2): 3.0}
+
+
+def test_lines_of_spaces_are_empty(spark):
+    rows = [("a.csv", 1, "userId,movieId,rating\r", UP), ("a.csv", 2, "   \r", UP), ("a.csv", 3, "  ", UP), ("a.csv", 4, " ,", UP)]
+    parsed = csv_files.parse_rating_lines(spark.createDataFrame(rows, RATING_CSV_LINES_SCHEMA)).collect()
+    assert {r.line_no: r.reason for r in parsed} == {2: "empty", 3: "empty", 4: "field_count"}
+
+
+def test_unreadable_rows_do_not_stop_the_read(spark, tmp_path):
+    # Made-up file with a broken id, a missing one and a rating in words.
+    (tmp_path / "r.csv").write_text("userId,movieId,rating\n1,10,4\nx7,11,5\n,12,3\n2,13,five\n3,14,2.5\n")
+    raw = csv_files.read_raw_csv(spark, str(tmp_path))
+    assert sorted(map(tuple, csv_files.read_ratings_csv(spark, str(tmp_path)).collect())) == [(1, 10, 4.0), (3, 14, 2.5)]
+    assert {r.movieId for r in csv_files.unreadable_ratings(raw).collect()} == {"11", "12", "13"}

@@ -24,7 +24,7 @@ def test_user_factors_solve_normal_equations(spark, small_tables):
         ys = np.array([items[h.item_id] for h in hist])
         lhs = ys.T @ ys + 0.1 * len(hist) * np.eye(10)
         rhs = ys.T @ np.array([h.rating for h in hist])
-        assert np.linalg.norm(lhs @ users[uid] - rhs) <= 1e-3 * max(1.0, np.linalg.norm(rhs))
+        assert np.linalg.norm(lhs @ users[uid] - rhs) <= 1e-4 * max(1.0, np.linalg.norm(rhs))
 
 
 def test_objective_does_not_increase(spark, small_tables):
