@@ -11,6 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -19,20 +20,26 @@ from pyspark.sql import functions as F
 from cinerank.llm.common import materialize
 from cinerank.llm.words import count_texts, text_slices, tokenizer_memo
 
-#: Turns numbered within one block are summed by one task; blocks are summed on their own.
+#: Turns of one block are summed, and cut into windows, by one task; every block begins a window.
 BLOCK_TURNS = 1024
 
 _ESCAPED = re.compile(r"\\(\\|###|</turn>|:)")
 _TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.DOTALL)
+#: What is escaped in a role besides the marks of a text.
+_ROLE_MARKS = "|:"
 
 WINDOW_SCHEMA = (
     "conv_id long, window long, n_repeated int, n_tokens long, text string, loss_spans array<struct<start:int,end:int>>"
 )
 
 
+def _marks(more: str = "") -> str:
+    return rf"(\\|###|</turn>{more})"
+
+
 def escape(text: str, more: str = "") -> str:
     """Put a backslash before every mark inside a text."""
-    return re.sub(rf"(\\|###|</turn>{more})", r"\\\1", text)
+    return re.sub(_marks(more), r"\\\1", text)
 
 
 def unescape(text: str) -> str:
@@ -41,7 +48,7 @@ def unescape(text: str) -> str:
 
 
 def _turns_with_sums(turns: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Number the turns of each conversation and add the tokens before and up to each.
+    """Number the turns of each conversation, count their tokens as written, and sum them up to each.
 
     Sums run inside blocks of turn numbers first and over the blocks of a
     conversation next, so that a conversation of any length is spread out.
@@ -49,9 +56,12 @@ def _turns_with_sums(turns: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            head = pc.binary_join_element_wise("### ", batch.column("role"), ": </turn>\n", "")
-            tokens = count_texts(batch.column("text"), tokenizer_memo(tokenizer_file))
-            tokens = tokens + count_texts(head, tokenizer_memo(tokenizer_file))
+            role, text = (
+                pc.replace_substring_regex(batch.column(name), _marks(more), r"\\\1")
+                for name, more in (("role", _ROLE_MARKS), ("text", ""))
+            )
+            written = pc.binary_join_element_wise("### ", role, ": ", text, "</turn>\n", "")
+            tokens = count_texts(written, tokenizer_memo(tokenizer_file))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens)], names=[*batch.schema.names, "tokens"])
 
     clean = turns.select(
@@ -92,49 +102,102 @@ def _turns_with_sums(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
+def _spans(blocks: DataFrame, budget: int, history: int) -> DataFrame:
+    """Cut blocks of turns into windows by jumping along the prefix sums of their tokens.
+
+    ``blocks`` holds ``conv_id, block, room`` and ``turns``, a sorted array of ``at,
+    upto, tokens``.  A window takes turns while they fit into ``room`` beside the
+    repeated ones, and one at least; the first window of a conversation repeats
+    nothing and has the whole budget.
+
+    Returns ``conv_id, block, spans``, an array of ``first, next, before,
+    until``: a window's first turn, that of the next window, and the tokens of
+    the conversation before and up to the end of the window.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turns = batch.column("turns")
+            at, upto, tokens = (turns.flatten().field(name).to_numpy() for name in ("at", "upto", "tokens"))
+            bounds = turns.offsets.to_numpy() - turns.offsets[0].as_py()
+            found = []
+            for room, begin, end in zip(batch.column("room").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                spans, start, last = [], begin, begin
+                while start < end:
+                    before = upto[start] - tokens[start]
+                    # What the window before hands on; unknown, and taken as all of it, where a block begins.
+                    earlier = before - upto[last:start] + tokens[last:start]
+                    again = earlier[earlier <= history].max(initial=0) if start > begin else history
+                    limit = before + (budget if at[start] == 1 else room - again)
+                    stop = max(start + 1, begin + np.searchsorted(upto[begin:end], limit, side="right"))
+                    spans.append((at[start], at[stop - 1] + 1, before, upto[stop - 1]))
+                    last, start = start, stop
+                found.append([dict(zip(("first", "next", "before", "until"), map(int, x), strict=True)) for x in spans])
+            kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("first", "next", "before", "until")]))
+            columns = [batch.column("conv_id"), batch.column("block"), pa.array(found, kind)]
+            yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "block", "spans"])
+
+    span = "struct<first:long,next:long,before:long,until:long>"
+    return blocks.mapInArrow(cut, f"conv_id long, block long, spans array<{span}>")
+
+
 def format_windows(turns: DataFrame, tokenizer_file: str, budget: int = 1024, history: int = 128) -> DataFrame:
     """Cut conversations into windows of whole turns and format them.
 
-    ``turns`` holds ``conv_id, turn, role, text``, one row per turn.  The
-    prefix sum of tokens before a turn decides its window, so each window's new
-    turns take at most twice the room left by the system turn and the history;
-    only a turn longer than that room makes a window exceed ``budget``.  Later
-    windows begin with the conversation's system turn, if its first turn is
-    one, and with the last turns before them, up to ``history`` tokens.  These
-    repeated turns are outside the loss mask; new assistant texts are inside,
-    so each is learned once.
-
-    Returns ``conv_id, window, n_repeated, n_tokens, text, loss_spans``, where
-    spans are code point positions in ``text``.  Null roles and texts count as
-    empty and a null turn number comes first; repeated rows are turns of
-    their own.
+    ``turns`` holds ``conv_id, turn, role, text``, one row per turn.  Prefix
+    sums of the turns' tokens, counted as they are written, decide where windows
+    begin.  Later windows begin with the conversation's system turn, if its
+    first turn is one, and with the last turns of the window before, up to
+    ``history`` tokens and as far as the budget allows.  So a window exceeds ``budget`` only
+    where a single new turn does so with the system turn.  The repeated turns are
+    outside the loss mask; new assistant texts are inside, so each is learned once.
+
+    Returns ``conv_id, window, n_repeated, n_tokens, text, loss_spans``; a
+    window is named by the number of its first new turn, from 1, and spans are code point
+    positions in ``text``.  Null roles and texts count as empty and a null turn
+    number comes first; repeated rows are turns of their own.  Rows without a
+    ``conv_id`` belong to no conversation and are left out; an empty table
+    gives no windows.
     """
     summed = materialize(_turns_with_sums(turns, tokenizer_file), "chat-sums")
     system = summed.where((F.col("at") == 1) & (F.col("role") == "system"))
-    room = F.greatest(F.lit(1), (F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0))) / 2)
-    placed = summed.join(
-        system.select("conv_id", F.col("tokens").alias("system_tokens")), "conv_id", "left"
-    ).select("*", room.alias("room"))
-    placed = placed.withColumn("window", F.floor((F.col("upto") - F.col("tokens")) / F.col("room")))
-    ends = placed.groupBy("conv_id", "window").agg(
-        F.max("upto").alias("window_end"), F.max("at").alias("last"), F.first("room").alias("room")
+    fixed = system.select("conv_id", F.col("tokens").alias("system_tokens"))
+    block = F.floor((F.col("at") - 1) / BLOCK_TURNS).alias("block")
+    blocks = (
+        summed.groupBy("conv_id", block)
+        .agg(F.array_sort(F.collect_list(F.struct("at", "upto", "tokens"))).alias("turns"))
+        .join(fixed, "conv_id", "left")
+        .select("conv_id", "block", "turns", (budget - F.coalesce("system_tokens", F.lit(0))).alias("room"))
+    )
+    spans = materialize(_spans(blocks, budget, history), "chat-spans")
+    own = F.element_at(F.filter("spans", lambda x: x["first"] <= F.col("at")), -1)
+    placed = (
+        summed.withColumn("block", block)
+        .join(spans, ["conv_id", "block"])
+        .select("conv_id", "at", "role", "text", "tokens", "upto", own.alias("span"))
+        .select("*", F.col("span.first").alias("window"))
+    )
+    later = (
+        spans.select("conv_id", F.inline("spans"))
+        .where("first > 1")
+        .join(fixed, "conv_id", "left")
+        .select(
+            "conv_id",
+            F.col("first").alias("window"),
+            (budget - F.coalesce("system_tokens", F.lit(0)) - F.col("until") + F.col("before")).alias("left_over"),
+        )
     )
     turn = F.struct("at", "role", "text", "tokens", F.lit(False).alias("repeated"))
     again = F.struct("at", "role", "text", "tokens", F.lit(True).alias("repeated"))
-    following = ends.withColumn("next", F.floor(F.col("window_end") / F.col("room"))).select(
-        "conv_id", "window", "next", "window_end"
-    )
-    following = following.where("next > window")
+    to_end = F.col("span.until") - F.col("upto") + F.col("tokens")
     recent = (
-        placed.join(following, ["conv_id", "window"])
-        .where(F.col("window_end") - F.col("upto") + F.col("tokens") <= history)
-        .where((F.col("at") > 1) | (F.col("role") != "system"))
-        .select("conv_id", F.col("next").alias("window"), again.alias("turn"))
-        .join(ends.select("conv_id", "window"), ["conv_id", "window"], "left_semi")
-    )
-    instructions = system.join(ends.where("window > 0").select("conv_id", "window"), "conv_id").select(
-        "conv_id", "window", again.alias("turn")
+        placed.where((to_end <= history) & ((F.col("at") > 1) | (F.col("role") != "system")))
+        .select("conv_id", F.col("span.next").alias("window"), to_end.alias("to_end"), again.alias("turn"))
+        .join(later, ["conv_id", "window"])
+        .where("to_end <= left_over")
+        .select("conv_id", "window", "turn")
     )
+    instructions = system.join(later, "conv_id").select("conv_id", "window", again.alias("turn"))
     windows = (
         placed.select("conv_id", "window", turn.alias("turn"))
         .unionByName(recent)
@@ -149,7 +212,7 @@ def format_windows(turns: DataFrame, tokenizer_file: str, budget: int = 1024, hi
             for row in batch.to_pylist():
                 parts, spans, size = [], [], 0
                 for t in row["turns"]:
-                    head, text = f"### {escape(t['role'], '|:')}: ", escape(t["text"])
+                    head, text = f"### {escape(t['role'], _ROLE_MARKS)}: ", escape(t["text"])
                     if t["role"] == "assistant" and not t["repeated"]:
                         spans.append({"start": size + len(head), "end": size + len(head) + len(text)})
                     parts += [head, text, "</turn>\n"]

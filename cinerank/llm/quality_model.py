@@ -172,6 +172,23 @@ def fit_additive_model(
     return model
 
 
+def _smallest_hashes(known: DataFrame, measures: DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` labelled and measured rows of the smallest id hash, or all if there are fewer.
+
+    Only hashes below a cut are sorted, so what tasks send to the driver follows
+    ``n`` and not the number of labels.  The cut leaves about ``2 * n`` labels and
+    is raised until ``n`` of them have measures, so it never changes the result.
+    """
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    share = 2 * n / max(1, known.count())
+    while True:
+        below = known.where(place <= share) if share < 1 else known
+        rows = below.join(measures, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).toPandas()
+        if len(rows) == n or share >= 1:
+            return rows
+        share *= 4
+
+
 def quality_scores(
     docs: DataFrame,
     labels: DataFrame,
@@ -195,13 +212,7 @@ def quality_scores(
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     measures = materialize(text_measures(docs, id_col, text_col), "text-measures")
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-    sample = (
-        known.where(F.col("quality").isNotNull() & ~held_out)
-        .join(measures, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
-        .toPandas()
-    )
+    sample = _smallest_hashes(known.where(F.col("quality").isNotNull() & ~held_out), measures, max_training_rows)
     model = fit_additive_model(sample[MEASURES].to_numpy(float), sample["quality"].to_numpy(float))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

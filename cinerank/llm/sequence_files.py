@@ -1,8 +1,9 @@
 """Token ids as equal-length sequences in Arrow files that can be mapped into memory.
 
 A file holds record batches with two fixed-size-list columns: ``ids`` and
-``mask``.  Every sequence has the same length, so the n-th one is found by
-arithmetic and read without a copy.  The mask is false where the last sequence
+``mask``.  Every sequence has the same length and every batch but the last the
+same number of sequences, so :class:`SequenceFile` finds the n-th one by
+arithmetic and reads it without a copy.  The mask is false where the last sequence
 of a file is padded.  A second file beside it says where each document starts.
 """
 
@@ -54,20 +55,48 @@ class SequenceWriter:
         starts = pa.array(bounds[:-1] + self.n_ids)
         self.docs.write_batch(pa.record_batch([doc_ids, starts, pa.array(np.diff(bounds))], schema=DOCS_SCHEMA))
         self.n_ids, self.n_docs = self.n_ids + len(ids), self.n_docs + len(doc_ids)
-        run = np.concatenate([self.rest, ids.astype(self.rest.dtype)])
-        whole = len(run) - len(run) % self.length
+        self.rest = np.concatenate([self.rest, ids.astype(self.rest.dtype)])
+        # Only whole batches are written until the end, so that a sequence's place follows from its number.
+        whole = len(self.rest) - len(self.rest) % (self.length * BATCH_ROWS)
         if whole:
-            self._put(run[:whole], np.ones(whole, dtype=bool))
-        self.rest = run[whole:].copy()
+            self._put(self.rest[:whole], np.ones(whole, dtype=bool))
+            self.rest = self.rest[whole:].copy()
 
     def close(self) -> None:
         if len(self.rest):
-            mask = np.arange(self.length) < len(self.rest)
-            self._put(np.pad(self.rest, (0, self.length - len(self.rest))), mask)
+            padded = -(-len(self.rest) // self.length) * self.length
+            mask = np.arange(padded) < len(self.rest)
+            self._put(np.pad(self.rest, (0, padded - len(self.rest))), mask)
         for writer in (self.ids, self.docs, *self.files):
             writer.close()
 
 
+class SequenceFile:
+    """Random access to the sequences of one file, mapped into memory.
+
+    ``path`` is that of a manifest row, on a file system that can be mapped.
+    ``file[n]`` gives the ids and the mask of sequence n as Arrow arrays that
+    point into the file; nothing else of it is read.
+    """
+
+    def __init__(self, path: str):
+        self.source = pa.memory_map(f"{_open(path)[1]}.arrow")
+        self.batches = pa.ipc.open_file(self.source)
+
+    def __len__(self) -> int:
+        last = self.batches.num_record_batches - 1
+        return last * BATCH_ROWS + self.batches.get_batch(last).num_rows if last >= 0 else 0
+
+    def __getitem__(self, n: int) -> tuple[pa.Array, pa.Array]:
+        if not 0 <= n < len(self):
+            raise IndexError(f"sequence {n} of {len(self)}")
+        batch, row = self.batches.get_batch(n // BATCH_ROWS), n % BATCH_ROWS
+        return batch.column("ids")[row].values, batch.column("mask")[row].values
+
+    def close(self) -> None:
+        self.source.close()
+
+
 def write_sequences(
     docs: DataFrame,
     tokenizer_file: str,

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,9 +20,9 @@ from cinerank.llm.exact_dedup import exact_duplicates
 from cinerank.llm.line_dedup import drop_repeated_lines
 from cinerank.llm.near_dedup import near_duplicates
 from cinerank.llm.phrase_index import contamination
-from cinerank.llm.quality_model import fit_additive_model, quality_scores
+from cinerank.llm.quality_model import _smallest_hashes, fit_additive_model, quality_scores
 from cinerank.llm.repeated_spans import remove_repeated_spans
-from cinerank.llm.sequence_files import read_sequences, sequence_folder, write_sequences
+from cinerank.llm.sequence_files import SequenceFile, SequenceWriter, read_sequences, sequence_folder, write_sequences
 from cinerank.llm.token_counts import count_in_chunks, count_tokens
 from cinerank.llm.words import load_tokenizer
 
@@ -123,6 +124,27 @@ def test_sequence_files_round_trip(spark, docs, plain, tokenizers):
         start += len(ids)
 
 
+def test_any_sequence_is_read_by_its_number(spark, docs, plain, tokenizers, monkeypatch):
+    monkeypatch.setattr("cinerank.llm.sequence_files.BATCH_ROWS", 8)
+    path, length = os.path.join(tokenizers, "word_bpe_49k.json"), 16
+    library = load_tokenizer(path)
+    ids = [x for _, t in sorted(plain.items()) for x in (*library.encode(t, add_special_tokens=False).ids, 1)]
+    folder, kind = sequence_folder(spark), pa.uint16()
+    writer = SequenceWriter(f"{folder}/one", length, kind)
+    for some in np.array_split(np.array(ids), 7):
+        writer.add(pa.array([0]), some, np.array([0, len(some)]))
+    writer.close()
+    file = SequenceFile(f"{folder}/one")
+    assert len(file) == -(-len(ids) // length) > 2 * 8
+    for n in reversed(range(len(file))):
+        found, mask = file[n]
+        expected = ids[n * length : (n + 1) * length]
+        assert found.to_pylist()[: len(expected)] == expected and len(found) == length
+        assert mask.to_pylist() == [k < len(expected) for k in range(length)]
+    with pytest.raises(IndexError):
+        file[len(file)]
+
+
 def test_repeated_lines_stay_in_the_last_document(docs, plain):
     rows = _rows(drop_repeated_lines(docs, min_docs=5, batches=3))
     last = max(plain)
@@ -278,6 +300,39 @@ def test_chat_windows(spark, tokenizers):
     assert (row.n_turns, row.loss_sha256) == (len(said), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_chat_windows_keep_their_budget_as_written(spark, tokenizers):
+    """Turns full of marks grow when escaped, and one is longer than a window."""
+    dice, path = random.Random(3), os.path.join(tokenizers, "byte_bpe_50k.json")
+    library, budget = load_tokenizer(path), 300
+    # The texts are made up to hold the template's own marks.
+    said = [("system", r"Be \ kind ###"), *((("user", "assistant")[k % 2], " ".join(dice.choices([*WORDS, "###", "</turn>", "\\\\"], k=dice.randint(0, 60)))) for k in range(2500))]
+    said[100] = ("assistant", "sea " * 400)
+    said[200] = ("user", "sea " * 250)
+    columns = "conv_id long, turn int, role string, text string, window int"
+    rows = [(5, i, r, t, 0) for i, (r, t) in enumerate(said)]
+    odd = [(None, 0, "user", "x", 0), (6, None, None, None, 0), (6, 1, "assistant", "same", 0), (6, 1, "assistant", "same", 0)]
+    windows = format_windows(spark.createDataFrame(rows + odd, columns), path, budget=budget, history=50).cache()
+    parts = windows.where("conv_id = 5").orderBy("window").collect()
+    sizes = [len(library.encode(w.text, add_special_tokens=False).ids) for w in parts]
+    assert sizes == [w.n_tokens for w in parts]
+    assert [w.window for w, size in zip(parts, sizes, strict=True) if size > budget] == [101]
+    assert np.mean(np.minimum(sizes, budget)) > 0.8 * budget
+    assert [turn for w in parts for turn in read_turns(w.text)[w.n_repeated :]] == said
+    digests = {r.conv_id: r for r in conversation_digests(windows).collect()}
+    learned = "".join(t for r, t in said if r == "assistant")
+    assert (digests[5].loss_chars, digests[5].formatted_chars) == (len(learned), sum(len(w.text) for w in parts))
+    assert digests[5].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    assert (digests[6].n_turns, digests[6].loss_chars, set(digests)) == (3, 8, {5, 6})
+
+
+def test_training_sample_has_the_smallest_hashes(spark):
+    known = spark.range(3000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality")
+    measures = spark.range(0, 3000, 7).selectExpr("id AS doc_id", "id AS size")
+    every = known.join(measures, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
+    for n in (1, 20, 400, 5000):
+        assert _smallest_hashes(known, measures, n).equals(every.head(n))
+
+
 def test_empty_tables(spark, tokenizers):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id string, text string")
@@ -287,5 +342,6 @@ def test_empty_tables(spark, tokenizers):
         exact_duplicates(none), drop_repeated_lines(none), remove_repeated_spans(none), near_duplicates(none),
         contamination(none, items), quality_scores(none, labels), encode_and_decode(none, bpe), count_tokens(none, counts),
         read_sequences(write_sequences(none, counts, sequence_folder(spark))),
+        format_windows(spark.createDataFrame([], "conv_id long, turn int, role string, text string"), counts),
     ):
         assert result.count() == 0
