@@ -40,8 +40,10 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
     rarest term stands at its own distance, give or take ``slop`` words.  Only
     documents with such matches are read again to compare all words.
 
-    Returns ``doc_id, start, phrase, exact``; with ``slop`` 0 every inexact
-    match still has both terms in place.
+    With ``slop``, the rarest term fixes where the phrase starts, be it before
+    the first word, and every other term stands within ``slop`` words of its place.
+
+    Returns ``doc_id, start, phrase, exact``, where ``exact`` tells matches word for word.
     """
     words = docs.select("doc_id", split_words(F.col("text")).alias("words"))
     terms = phrases.select(F.explode("phrase").alias("term")).distinct()
@@ -77,24 +79,27 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
     both = (
         starts.withColumn("pos", F.col("start") + F.col("at") + F.col("shift"))
         .join(postings, ["doc_id", "term", "pos"])
-        .where(F.col("start") >= 0)
+        .where(F.col("start") >= -slop)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "phrase")).alias("found"))
     )
     compared = docs.join(both, "doc_id").select("doc_id", split_words(F.col("text")).alias("words"), "found")
-    return compared.select(
-        "doc_id",
-        F.explode(
-            F.transform(
-                "found",
-                lambda x: F.struct(
-                    x["start"].alias("start"),
-                    x["phrase"].alias("phrase"),
-                    (F.slice("words", x["start"] + 1, F.size(x["phrase"])) == x["phrase"]).alias("exact"),
-                ),
-            )
-        ).alias("match"),
-    ).select("doc_id", "match.*")
+
+    def all_near(start: Column, phrase: Column) -> Column:
+        def near(term: Column, at: Column) -> Column:
+            first = F.greatest(F.lit(0), start + at - slop)
+            return F.array_contains(F.slice("words", first + 1, start + at + slop - first + 1), term)
+
+        return ~F.array_contains(F.transform(phrase, near), False)
+
+    def match(x: Column) -> Column:
+        start, phrase = x["start"], x["phrase"]
+        exact = (start >= 0) & (F.slice("words", F.greatest(F.lit(0), start) + 1, F.size(phrase)) == phrase)
+        near = all_near(start, phrase) if slop else exact
+        return F.struct(start.alias("start"), phrase.alias("phrase"), exact.alias("exact"), near.alias("near"))
+
+    matches = compared.select("doc_id", F.explode(F.transform("found", match)).alias("match"))
+    return matches.where("match.near").select("doc_id", "match.start", "match.phrase", "match.exact")
 
 
 def _covered(spans: Column) -> Column:
@@ -124,7 +129,6 @@ def contamination(
     phrases = materialize(benchmark_phrases(benchmark, size), "benchmark-phrases")
     found = (
         phrase_matches(texts, phrases.select("phrase").distinct())
-        .where("exact")
         .join(phrases, "phrase")
         .groupBy("doc_id")
         .agg(

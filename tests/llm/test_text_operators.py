@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from cinerank.llm.chat_format import conversation_digests, escape, format_window
 from cinerank.llm.exact_dedup import exact_duplicates
 from cinerank.llm.line_dedup import drop_repeated_lines
 from cinerank.llm.near_dedup import near_duplicates
-from cinerank.llm.phrase_index import contamination
+from cinerank.llm.phrase_index import contamination, phrase_matches
 from cinerank.llm.quality_model import _smallest_hashes, fit_additive_model, quality_scores
 from cinerank.llm.repeated_spans import remove_repeated_spans
 from cinerank.llm.sequence_files import SequenceFile, SequenceWriter, read_sequences, sequence_folder, write_sequences
@@ -268,6 +269,55 @@ def test_contamination(spark):
     }
 
 
+def _plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def test_contamination_equals_a_plain_search(spark):
+    dice = random.Random(11)
+    texts = [" ".join(dice.choices(WORDS[:3], k=dice.randint(0, 60))) for _ in range(60)]
+    texts += [None, "", "The, RIVER; runs\tpast é", "river " * 40_000 + "runs"]
+    # The further columns carry names that the operator uses itself.
+    docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(texts)], "doc_id long, text string, words string, start int")
+    items = [(f"i{k}", " ".join(dice.choices(WORDS[:3], k=dice.choice((2, 5, 7, 9))))) for k in range(25)] + [("same", "river runs"), ("again", "river runs")]
+    rows = _rows(contamination(docs, spark.createDataFrame(items, "item_id string, text string"), size=6))
+    windows = {}
+    for item, text in items:
+        w = text.split()
+        for k in range(max(1, len(w) - 5)):
+            windows.setdefault(tuple(w[k : k + 6]), set()).add(item)
+    for i, text in enumerate(texts):
+        words, hit, found = _plain_words(text), set(), set()
+        for k in range(len(words)):
+            for size in range(1, 7):
+                if k + size <= len(words) and (some := windows.get(tuple(words[k : k + size]))):
+                    hit.update(range(k, k + size))
+                    found |= some
+        assert (rows[i].n_words, rows[i].n_hit, rows[i].item_ids) == (len(words), len(hit), sorted(found))
+
+
+def test_phrases_are_found_in_proximity(spark):
+    dice, slop = random.Random(5), 2
+    texts = [" ".join(dice.choices(WORDS[:9], k=dice.randint(0, 25))) for _ in range(80)] + ["", "runs past old", "river past runs"]
+    phrases = [tuple(dice.sample(WORDS[:9], k=dice.choice((1, 2, 3, 4)))) for _ in range(12)] + [("river", "runs", "past")]
+    counts = Counter(w for t in texts for w in t.split())
+    expected = set()
+    for phrase in set(phrases):
+        anchor = min(range(len(phrase)), key=lambda k: (counts[phrase[k]], k))
+        for i, text in enumerate(texts):
+            words = text.split()
+            for start in (p - anchor for p, w in enumerate(words) if w == phrase[anchor]):
+                near = (words[max(0, start + k - slop) : max(0, start + k + slop + 1)] for k in range(len(phrase)))
+                if all(w in some for w, some in zip(phrase, near, strict=True)):
+                    expected.add((i, start, phrase, start >= 0 and tuple(words[start : start + len(phrase)]) == phrase))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    wanted = spark.createDataFrame([(list(p),) for p in set(phrases)], "phrase array<string>")
+    found = [(r.doc_id, r.start, tuple(r.phrase), r.exact) for r in phrase_matches(docs, wanted, slop).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+    assert any(start < 0 for _, start, _, _ in expected) and any(not exact for *_, exact in expected)
+    assert {r[:3] for r in expected if r[3]} == {(r.doc_id, r.start, tuple(r.phrase)) for r in phrase_matches(docs, wanted).collect()}
+
+
 def test_quality_model_learns_an_interaction():
     x = np.random.default_rng(1).random((4000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.5)).astype(float)
