@@ -7,42 +7,29 @@ flat: ``user_id, position, item_id, score``.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.joins import broadcast_if_small
-from cinerank.functions.ranking import global_row_number
-from cinerank.operators.recommend import clean_list_name, serve_requests
+from cinerank.operators.recommend import clean_list_name, flatten_recommendations, lists_of_lengths
+from cinerank.operators.topk import best_items
 
 
-def _lengths(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """``user_id, length``: how far down a ranking ``k`` unseen items are found at the latest."""
-    counts = seen.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("n"))
-    return users.join(counts, "user_id", "left").select("user_id", (F.coalesce("n", F.lit(0)) + k).cast("int").alias("length"))
-
-
-def _first_unseen(ranked: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("user_id").orderBy("position")
-    left = ranked.join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    numbered = left.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-    return numbered.select("user_id", "position", "item_id", "score")
+def _asked(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """``user_id, length, excluded``: what to list for each user and what to pass over; the catalogue bounds a row."""
+    rated = seen.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.collect_set("item_id").alias("excluded"))
+    return users.select("user_id").distinct().join(rated, "user_id", "left").withColumn("length", F.lit(k))
 
 
 def unseen_model_items(model: ALSModel, users: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
     """The model's ``k`` best items for each user that are not in ``seen``."""
-    wanted = _lengths(users, seen, k).select(
-        F.col("user_id").alias("request_id"), "user_id", F.lit("").alias("list_name"), F.col("length").alias("num_recs")
-    )
-    return _first_unseen(serve_requests(model, wanted, k), seen, k)
+    return flatten_recommendations(lists_of_lengths(model, _asked(users, seen, k)))
 
 
 def unseen_popular_items(ratings: DataFrame, users: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-rated items of ``ratings`` for each user that are not in ``seen``; they have no score."""
-    counts = ratings.groupBy("item_id").agg(F.count("*").alias("n"))
-    items = global_row_number(counts, [F.desc("n"), F.asc("item_id")], "position").select("position", "item_id")
-    places = _lengths(users, seen, k).select("user_id", F.explode(F.expr("sequence(1L, length)")).alias("position"))
-    ranked = places.join(broadcast_if_small(items), "position")
-    return _first_unseen(ranked.withColumn("score", F.lit(None).cast("double")), seen, k)
+    items = ratings.groupBy("item_id").agg(F.array(F.count("*")).alias("features"))
+    everyone = _asked(users, seen, k).withColumn("features", F.array(F.lit(1)))  # All users rank items by their count.
+    return flatten_recommendations(best_items(everyone, items)).withColumn("score", F.lit(None).cast("double"))
 
 
 def unseen_recommendations(
