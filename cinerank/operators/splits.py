@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import md5_bucket
@@ -30,6 +30,12 @@ def split_bucket(seed: int = 42):
     return md5_bucket([F.lit(seed), F.col("user_id"), F.col("item_id")], BUCKETS)
 
 
+def side_of(bucket: str | Column, train_fraction: float) -> Column:
+    """'train' or 'test' for a row's bucket."""
+    col = F.col(bucket) if isinstance(bucket, str) else bucket
+    return F.when(col < train_threshold(train_fraction), "train").otherwise("test")
+
+
 def split_ratings(
     ratings: DataFrame, train_fraction: float = 0.8, seed: int = 42, method: str = "hash"
 ) -> DataFrame:
@@ -41,8 +47,7 @@ def split_ratings(
     """
     cols = ["user_id", "item_id", "rating"]
     if method == "hash":
-        side = F.when(split_bucket(seed) < train_threshold(train_fraction), "train").otherwise("test")
-        return ratings.select(*cols, side.alias("split"))
+        return ratings.select(*cols, side_of(split_bucket(seed), train_fraction).alias("split"))
     if method == "random":
         train, test = ratings.select(*cols).randomSplit([train_fraction, 1 - train_fraction], seed)
         return train.withColumn("split", F.lit("train")).unionByName(

@@ -25,7 +25,7 @@ def ratings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_of(spark: SparkSession, tables_dir: str, fraction: float = EVAL_FRACTION) -> DataFrame:
-    """R with its train/test label at ``fraction``, as a written table partitioned by side."""
+    """R with its train/test label at ``fraction``, from the written table."""
     return table_set(spark, tables_dir).split(fraction)
 
 

@@ -1,7 +1,7 @@
 """Shared intermediate tables of one table set, built once per session.
 
-Most jobs start from the same derived data: the current ratings R, its hash
-split, the target users, and for the model jobs the same fitted ALS models.
+Most jobs start from the same derived data: the current ratings R with its hash
+splits, the target users, and for the model jobs the same fitted ALS models.
 A :class:`TableSet` builds each of them once, writes it under the shared
 checkpoint folder (cutting the lineage back to the raw log, and surviving
 executor loss), and hands the written table to every later job of the session
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import model as als
 from cinerank.operators.cleaning import current_ratings
 from cinerank.operators.recommend import user_subset
-from cinerank.operators.splits import split_ratings, test_side, train_side
+from cinerank.operators.splits import side_of, split_bucket, test_side, train_side
 from cinerank.sources.tables import read_movies, read_rating_events, read_rec_requests, table_path
 from cinerank.storage import new_work_dir
 
@@ -50,13 +50,10 @@ class TableSet:
                 self._values[key] = build()
             return self._values[key]
 
-    def _written(self, name: str, build, partition_by: str | None = None) -> DataFrame:
+    def _written(self, name: str, build) -> DataFrame:
         def write_and_read() -> DataFrame:
             path = new_work_dir(self.spark, name)
-            writer = build().write
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
+            build().write.parquet(path)
             return self.spark.read.parquet(path)
 
         return self._once(("table", name), write_and_read)
@@ -70,15 +67,22 @@ class TableSet:
             ).sortWithinPartitions("user_id", "item_id"),
         )
 
+    def _bucketed_ratings(self) -> DataFrame:
+        # The bucket decides every split, so no split needs a copy of its own.
+        bucket = split_bucket(SPLIT_SEED).cast("short").alias("bucket")
+        return self._written(
+            "ratings",
+            lambda: current_ratings(read_rating_events(self.spark, self.tables_dir), read_movies(self.spark, self.tables_dir))
+            .select("user_id", "item_id", "rating", bucket)
+            .sortWithinPartitions("user_id", "item_id"),
+        )
+
     def ratings(self) -> DataFrame:
-        """R as ``user_id, item_id, rating``."""
-        return self.current_ratings().select("user_id", "item_id", "rating")
+        """R as ``user_id, item_id, rating``, worked out without the times and ids of its events."""
+        return self._bucketed_ratings().select("user_id", "item_id", "rating")
 
     def split(self, fraction: float) -> DataFrame:
-        # Partitioned by side, so reading the training or test side prunes the other's files.
-        return self._written(
-            f"split_{fraction}", lambda: split_ratings(self.ratings(), fraction, SPLIT_SEED), partition_by="split"
-        )
+        return self._bucketed_ratings().select("user_id", "item_id", "rating", side_of("bucket", fraction).alias("split"))
 
     def train_test(self, fraction: float) -> tuple[DataFrame, DataFrame]:
         split = self.split(fraction)
