@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ from cinerank.operators.recommend import item_vectors
 from cinerank.operators.topk import best_items
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def pick_varied(candidates: Column, k: int, weight: float) -> Column:
     """Up to ``k`` of the candidates (``item_id, score, genres``), one after the other.
 
@@ -27,17 +34,22 @@ def pick_varied(candidates: Column, k: int, weight: float) -> Column:
         )
 
     def pick(state: Column, _: Column) -> Column:
-        taken = F.transform(state["picks"], lambda p: p["item_id"])
-        left = F.filter(candidates, lambda c: ~F.array_contains(taken, c["item_id"]))
-        best = F.array_max(F.transform(left, lambda c: rank(c, state["seen"])))
-        entry = F.array(F.struct(best["item_id"].alias("item_id"), best["score"].alias("score"), best["new_genres"].alias("new_genres")))
-        return F.when(F.size(left) == 0, state).otherwise(
-            F.struct(F.concat(state["picks"], entry).alias("picks"), F.array_union(state["seen"], best["genres"]).alias("seen"))
-        )
+        def put(best: Column) -> Column:
+            entry = F.array(F.struct(best["item_id"].alias("item_id"), best["score"].alias("score"), best["new_genres"].alias("new_genres")))
+            return F.struct(
+                F.concat(state["picks"], entry).alias("picks"), F.array_union(state["seen"], best["genres"]).alias("seen"),
+                F.filter(state["left"], lambda c: c["item_id"] != best["item_id"]).alias("left"),
+            )
+
+        best = F.array_max(F.transform(state["left"], lambda c: rank(c, state["seen"])))
+        return F.when(F.size(state["left"]) == 0, state).otherwise(_with(best, put))
 
+    # While the list is open, one of the k highest scores is left, so nothing further below them than a bonus gets in.
+    lowest = F.coalesce(F.get(F.sort_array(F.transform(candidates, lambda c: c["score"]), asc=False), F.lit(k - 1)), F.lit(float("-inf")))
     start = F.struct(
         F.array().cast("array<struct<item_id:bigint,score:double,new_genres:int>>").alias("picks"),
         F.array().cast("array<string>").alias("seen"),
+        _with(lowest, lambda low: F.filter(candidates, lambda c: c["score"] + abs(weight) >= low)).alias("left"),
     )
     return F.aggregate(F.sequence(F.lit(1), F.lit(k)), start, pick, lambda state: state["picks"])
 

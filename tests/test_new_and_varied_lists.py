@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators.catalogue import movie_genres
 from cinerank.operators.newcomers import fold_in, users_outside
 from cinerank.operators.recommend import flatten_recommendations, recommend_for_users
 from cinerank.operators.topk import best_items
-from cinerank.operators.varied import varied_recommendations
+from cinerank.operators.varied import pick_varied, varied_recommendations
 from cinerank.plans.recommending import new_user_recommendations_job, recommending_model
 from cinerank.sources.tables import read_movies
 
@@ -72,3 +73,8 @@ def test_items_of_several_groups(spark):
     users = spark.createDataFrame([(1, [1.0], 2)], "user_id long, features array<double>, length int")
     found = best_items(users, items, 4).first().recommendations
     assert sorted(e.item_id for e in found) == [14, 15, 16, 17, 18, 19]
+
+
+def test_each_pick_is_worked_out_once(spark):
+    picks = str(pick_varied(F.col("candidates"), 10, 0.5))
+    assert picks.count("array_max(") == 1
