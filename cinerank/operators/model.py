@@ -19,11 +19,16 @@ from cinerank.storage import use_checkpoint_dir
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
-# Factor blocks per side. Initial factors are seeded per block, so the number is
+# Blocks of users. Initial factors are seeded per block, so the number is
 # part of what makes a fit reproducible; it never depends on the data's size.
 # Raise it for tables whose blocks would not fit an executor.
 NUM_BLOCKS = 10
 
+# Each iteration sends a user's vector to every item block that holds one of the
+# user's ratings.  Users far outnumber items, so few item blocks keep copies few.
+# The first vectors are those of users: item blocks change a fit by rounding alone.
+NUM_ITEM_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -32,6 +37,7 @@ class AlsParams:
     reg_param: float = 0.1
     seed: int = 42
     num_blocks: int = NUM_BLOCKS
+    num_item_blocks: int = NUM_ITEM_BLOCKS
     checkpoint_interval: int = 10
 
 
@@ -92,7 +98,7 @@ def fit_als(train: DataFrame, params: AlsParams = EVALUATION_PARAMS, num_rows: i
         regParam=params.reg_param,
         seed=params.seed,
         numUserBlocks=params.num_blocks,
-        numItemBlocks=params.num_blocks,
+        numItemBlocks=params.num_item_blocks,
         implicitPrefs=False,
         nonnegative=False,
         checkpointInterval=params.checkpoint_interval,

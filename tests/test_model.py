@@ -135,3 +135,17 @@ def test_baseline_lists_match_brute_force(spark, planted):
         want = sorted(((-round(u + m - g, 6), i) for i, m in item_mean.items()))[:10]
         mine = [(r.item_id) for r in sorted(got, key=lambda r: r.position) if r.user_id == uid]
         assert mine == [i for _, i in want]
+
+
+def test_item_blocks_leave_the_fit_as_it_is(planted):
+    def factors(item_blocks):
+        fitted = model.fit_als(planted, AlsParams(rank=3, max_iter=5, num_blocks=3, num_item_blocks=item_blocks))
+        return {(r.side, r.id): r.features for r in model.factor_table(fitted).collect()}
+
+    few, many = factors(1), factors(6)
+    assert few.keys() == many.keys()
+    assert all(np.allclose(few[key], many[key], atol=1e-3) for key in few)
+
+
+def test_users_are_sent_to_few_item_blocks():
+    assert AlsParams().num_item_blocks < AlsParams().num_blocks
