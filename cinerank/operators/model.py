@@ -19,15 +19,16 @@ from cinerank.storage import use_checkpoint_dir
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
-# Blocks of users. Initial factors are seeded per block, so the number is
+# Factor blocks per side. Initial factors are seeded per user block, so the number is
 # part of what makes a fit reproducible; it never depends on the data's size.
 # Raise it for tables whose blocks would not fit an executor.
 NUM_BLOCKS = 10
 
 # Each iteration sends a user's vector to every item block that holds one of the
-# user's ratings.  Users far outnumber items, so few item blocks keep copies few.
-# The first vectors are those of users: item blocks change a fit by rounding alone.
-NUM_ITEM_BLOCKS = 4
+# user's ratings, so fewer item blocks shuffle less, but building each takes more
+# memory.  A model that is fitted alone has room for larger ones.  The first vectors
+# are those of users: item blocks change a fit by rounding alone.
+LARGE_ITEM_BLOCKS = 5
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,12 @@ class AlsParams:
     reg_param: float = 0.1
     seed: int = 42
     num_blocks: int = NUM_BLOCKS
-    num_item_blocks: int = NUM_ITEM_BLOCKS
+    num_item_blocks: int = NUM_BLOCKS
     checkpoint_interval: int = 10
 
 
 EVALUATION_PARAMS = AlsParams(rank=10, max_iter=10, reg_param=0.1, seed=42)
-RECOMMENDING_PARAMS = AlsParams(rank=15, max_iter=15, reg_param=0.1, seed=42)
+RECOMMENDING_PARAMS = AlsParams(rank=15, max_iter=15, reg_param=0.1, seed=42, num_item_blocks=LARGE_ITEM_BLOCKS)
 
 
 class InvalidTrainingData(ValueError):

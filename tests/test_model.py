@@ -148,4 +148,4 @@ def test_item_blocks_leave_the_fit_as_it_is(planted):
 
 
 def test_users_are_sent_to_few_item_blocks():
-    assert AlsParams().num_item_blocks < AlsParams().num_blocks
+    assert model.RECOMMENDING_PARAMS.num_item_blocks < model.RECOMMENDING_PARAMS.num_blocks
