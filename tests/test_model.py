@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import evaluation, model, recommend, splits
+from cinerank.operators import evaluation, model, recommend, splits, tuning
 from cinerank.operators.model import AlsParams, InvalidTrainingData
 
 SCHEMA = "user_id bigint, item_id bigint, rating double"
@@ -149,3 +149,9 @@ def test_item_blocks_leave_the_fit_as_it_is(planted):
 
 def test_users_are_sent_to_few_item_blocks():
     assert model.RECOMMENDING_PARAMS.num_item_blocks < model.RECOMMENDING_PARAMS.num_blocks
+
+
+def test_the_winning_settings_are_fitted_with_few_item_blocks(spark):
+    results = spark.createDataFrame([(0, 5, 0.1, 5, 0.9), (1, 10, 0.1, 15, 0.8)], "grid_index int, rank int, reg_param double, max_iter int, cv_rmse double")
+    won = tuning.winning_params(results)
+    assert (won.rank, won.max_iter) == (10, 15) and won.num_item_blocks < won.num_blocks
