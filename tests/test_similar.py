@@ -33,6 +33,24 @@ def test_similar_movies_equal_counting_all_pairs(spark):
         assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_lists_do_not_depend_on_how_pairs_are_dealt_out(spark):
+    table = spark.createDataFrame(_ratings(), "user_id long, item_id long, rating double")
+    want = sorted(map(tuple, similar_movies(table, k=4, min_ratings=3).collect()))
+    # Few pairs a task: popular movies have their fans in several tasks.
+    for block_items in (3, 500):
+        assert sorted(map(tuple, similar_movies(table, k=4, min_ratings=3, block_items=block_items, group_pairs=100).collect())) == want
+
+
+def test_the_longest_list_is_not_paired(spark):
+    # One account likes 60,000 movies: 1.8 billion pairs.
+    likes = spark.range(60_000).selectExpr("7L AS user_id", "id AS item_id", "4D AS rating")
+    found = similar_movies(likes, k=2, min_ratings=1)
+    assert found.count() == 120_000
+    assert [tuple(r) for r in found.where("item_id IN (0, 9)").orderBy("item_id", "position").collect()] == [
+        (0, 1, 1, 1, 1.0), (0, 2, 2, 1, 1.0), (9, 1, 0, 1, 1.0), (9, 2, 1, 1, 1.0)
+    ]
+
+
 def test_a_very_active_user_is_shared_by_many_tasks(spark):
     likes = spark.range(2000).selectExpr("7L AS user_id", "id AS item_id")
     pairs = common_likes(likes, block_items=100)
