@@ -86,13 +86,16 @@ def latest_valid_actions(events: DataFrame) -> DataFrame:
 
     ``stars`` is the winning rating, or 0 when the winner is a ``remove``.
     Catalogue membership is checked afterwards on the much smaller per-pair
-    result, since it depends only on the movie.
+    result, since it depends only on the movie.  Few pairs are rated twice, so
+    actions are dealt out by pair first: collecting them while the log is read
+    would take memory for nearly every row and shuffle hardly less.
     """
     key = time_then_id_key()
     return (
         with_normalized_action(events)
         .where(row_checks_pass())
         .select("user_id", "movie_id", "rated_at", "event_id", stars_or_removal().alias("stars"), key.alias("k"))
+        .repartition("user_id", "movie_id")
         .groupBy("user_id", "movie_id")
         .agg(
             F.max_by("stars", "k").alias("stars"),

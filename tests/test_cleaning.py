@@ -25,6 +25,13 @@ def movies(spark):
     )
 
 
+def test_actions_are_not_collected_while_the_log_is_read(spark):
+    events = spark.createDataFrame([ev(n, n, 1, 3, "rate", 0, 1) for n in range(1, 9)], RATING_EVENTS_SCHEMA)
+    plan = cleaning.latest_valid_actions(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_latest_valid_event_wins(spark, movies):
     rows = [
         ev(1, 10, 1, 3, "rate", 0, 1),
