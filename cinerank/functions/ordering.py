@@ -3,8 +3,7 @@
 Picking the latest event per key by ``(rated_at, event_id)`` with a struct
 comparison forces Spark onto sort-based aggregation.  Packing the pair into a
 single DECIMAL(38,0) keeps the aggregation buffer fixed-width, so Spark uses a
-hash aggregate with a map-side partial step: repeated re-ratings of one pair
-collapse before the shuffle.
+hash aggregate.
 """
 
 from __future__ import annotations
